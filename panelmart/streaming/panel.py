@@ -126,7 +126,7 @@ def stream_threshold_alerts(
         F.col("statefips").isNotNull()
         & F.col("date").isNotNull()
         & ~F.isnan("emp_combined_inclow")
-        & (F.col("emp_combined_inclow") < F.lit(threshold))
+        & (F.col("emp_combined_inclow") < F.lit(threshold).cast("float"))
     )
 
     def fold(batch: DataFrame, batch_id: int) -> None:
