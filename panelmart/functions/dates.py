@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ZERO = F.lit(0)
 
 
 def concat_date_parts(year, month, day) -> Column:
@@ -31,9 +30,9 @@ def date_from_parts(year, month, day) -> Column:
         F.col(year) if isinstance(year, str) else year,
         F.col(month) if isinstance(month, str) else month,
         F.col(day) if isinstance(day, str) else day,
-        _ZERO,
-        _ZERO,
-        _ZERO,
+        F.lit(0),
+        F.lit(0),
+        F.lit(0),
     ).cast("date")
 
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HUNDRED = F.lit(100.0).cast("float")
 
 
 def fraction_to_percent(c) -> Column:
     """Fraction to percent in 32-bit float arithmetic; NULL and NaN pass through."""
     c = F.col(c) if isinstance(c, str) else c
-    return c * _HUNDRED
+    return c * F.lit(100.0).cast("float")
 
 
 def is_valid(c) -> Column:

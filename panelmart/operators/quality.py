@@ -10,12 +10,11 @@ from panelmart.operators.model import panel_date
 from panelmart.operators.vintage import landing_dedup
 from panelmart.spec import MEASURE_COLUMNS
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _micros(c: str):
     """Microseconds since the epoch of a zone-less timestamp (no session time zone involved)."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, F.col(c))
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c))
 
 
 def file_reconciliation(state_daily: DataFrame, panel_files: DataFrame) -> DataFrame:

@@ -36,7 +36,6 @@ LANDED_SCHEMA = T.StructType(
 )
 LANDED_COLUMNS = LANDED_SCHEMA.fieldNames()
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def read_landed_stream(spark: SparkSession, landing_dir: str, glob: str = "state_daily*.parquet", files_per_trigger: int = 1) -> DataFrame:
@@ -48,7 +47,7 @@ def read_landed_stream(spark: SparkSession, landing_dir: str, glob: str = "state
         .parquet(landing_dir)
     )
     # Zone-less landing time read as UTC: watermarks need an instant, and this keeps it zone-independent.
-    return stream.withColumn("_landed", F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, F.col("loaded_at"))))
+    return stream.withColumn("_landed", F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("loaded_at"))))
 
 
 def dedup_landed(stream: DataFrame, wait: str = "1 day") -> DataFrame:
