@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # (name, postal code, FIPS code) of the 50 states and 5 territories, by FIPS code.
@@ -76,9 +77,22 @@ STATE_SCHEMA = T.StructType(
 )
 
 
+def _literal(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("'", "''") + "'"
+    return repr(v)
+
+
 def inline_table(spark: SparkSession, rows, schema: T.StructType) -> DataFrame:
-    """A local relation of literal rows with a declared schema (no RDD, size known to Catalyst)."""
-    return spark.createDataFrame(list(rows), schema=schema)
+    """A VALUES relation of literal rows bound to a declared schema.
+
+    Unlike a DataFrame made from a Python list (a scan of an RDD), a VALUES
+    relation is a local relation whose size Catalyst knows, so joins broadcast it.
+    """
+    values = ", ".join("(" + ", ".join(_literal(v) for v in row) + ")" for row in rows)
+    names = ", ".join(f"`{f.name}`" for f in schema.fields)
+    table = spark.sql(f"SELECT * FROM VALUES {values} AS t({names})")
+    return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def state_dimension(spark: SparkSession) -> DataFrame:
