@@ -210,10 +210,13 @@ def linear_interpolation_fill(series: DataFrame) -> DataFrame:
     span = pts.groupBy(*SERIES_KEY).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     days = span.select(*SERIES_KEY, F.explode(F.sequence("_lo", "_hi")).alias("date"))
     grid = days.join(pts, [*SERIES_KEY, "date"], "left")
+    # Both neighbours are running frames (the next valid point is a running frame in
+    # reverse date order), so each row costs O(1) instead of a scan to the end.
     before = Window.partitionBy(*SERIES_KEY).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*SERIES_KEY).orderBy("date").rowsBetween(0, Window.unboundedFollowing)
-    prev = F.last(F.when(F.col("v").isNotNull(), F.struct(_day().alias("d"), F.col("v").alias("v"))), True).over(before)
-    nxt = F.first(F.when(F.col("v").isNotNull(), F.struct(_day().alias("d"), F.col("v").alias("v"))), True).over(after)
+    after = Window.partitionBy(*SERIES_KEY).orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    point = F.when(F.col("v").isNotNull(), F.struct(_day().alias("d"), F.col("v").alias("v")))
+    prev = F.last(point, True).over(before)
+    nxt = F.last(point, True).over(after)
     g = grid.select(*SERIES_KEY, "date", "v", prev.alias("p"), nxt.alias("n"))
     frac = (_day() - F.col("p.d")) / (F.col("n.d") - F.col("p.d"))
     interp = F.col("p.v") + (F.col("n.v") - F.col("p.v")) * frac

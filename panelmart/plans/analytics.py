@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmart.functions import fraction_to_percent
 from panelmart.operators import correlation, crossstate, earnings, events, joins, model, quality, series, vintage
 from panelmart.sources import read_earnings, read_panel_files, read_state_daily, read_state_events
 from panelmart.operators.quantiles import rank_bounded_percentiles
@@ -221,9 +222,13 @@ def quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_income_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Both facts are projections of the same current-panel row: no join is needed.
     latest = latest_vintage_panel(spark, data_dir)
-    both = vintage.current_national(latest).join(
-        vintage.current_sector(latest).select("stateFips", "date", "LeisureandHospitality"), ["stateFips", "date"]
+    both = latest.select(
+        F.col("statefips").alias("stateFips"),
+        "date",
+        fraction_to_percent("emp_combined_inclow").alias("lowIncome"),
+        fraction_to_percent("emp_combined_ss70").alias("LeisureandHospitality"),
     )
     return crossstate.sector_income_correlation(both)
 

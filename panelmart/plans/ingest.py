@@ -3,8 +3,8 @@
 Files are taken in arrival order in batches; each batch is written and then
 committed in a `FileLedger`, so a job may stop anywhere and rerun: committed
 files are skipped, uncommitted work is redone, and no row is lost or doubled.
-The batch's file ids are the only values brought to the driver (at most
-`files_per_batch` of them).
+A batch is a distributed set of file ids (by default every pending file, so a
+run reads the landed table once); no id list passes through the driver.
 """
 
 from __future__ import annotations
@@ -47,20 +47,24 @@ TEXT_ROWS_SCHEMA = T.StructType(
 )
 
 
-def _next_batch(spark: SparkSession, files: DataFrame, ledger: FileLedger, files_per_batch: int) -> DataFrame | None:
-    """The next `files_per_batch` uncommitted files in arrival order, as a small local DataFrame."""
+def _next_batch(files: DataFrame, ledger: FileLedger, files_per_batch: int | None) -> DataFrame | None:
+    """The next uncommitted files in arrival order (all of them when `files_per_batch` is None).
+
+    The batch stays distributed; it is checkpointed so the rows written and the
+    commit record name exactly the same files.
+    """
     pending = files.join(ledger.committed_files(), "file_id", "left_anti")
-    ids = [r[0] for r in pending.orderBy("received_at", "file_id").select("file_id").limit(files_per_batch).collect()]
-    if not ids:
-        return None
-    return spark.createDataFrame([(i,) for i in ids], "file_id long")
+    if files_per_batch is not None:
+        pending = pending.orderBy("received_at", "file_id").limit(files_per_batch)
+    batch = pending.select("file_id").checkpoint()
+    return None if batch.isEmpty() else batch
 
 
 def incremental_file_load(
     spark: SparkSession,
     data_dir: str,
     target_root: str | None = None,
-    files_per_batch: int = 256,
+    files_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Load landed files not loaded before into a National table keyed by row_id; return the table.
@@ -74,10 +78,10 @@ def incremental_file_load(
     landed = read_state_daily(spark, data_dir)
     batches = 0
     while max_batches is None or batches < max_batches:
-        batch = _next_batch(spark, files, ledger, files_per_batch)
+        batch = _next_batch(files, ledger, files_per_batch)
         if batch is None:
             break
-        rows = landed.join(F.broadcast(batch), "file_id", "left_semi").dropDuplicates(["row_id"])
+        rows = landed.join(batch, "file_id", "left_semi").dropDuplicates(["row_id"])
         fact = rows.select("row_id", "file_id", *model.fact_columns(NATIONAL))
         ledger.append(fact, batch, ledger.next_seq())
         batches += 1
@@ -93,7 +97,7 @@ def panel_upsert_merge(
     spark: SparkSession,
     data_dir: str,
     target_root: str | None = None,
-    files_per_batch: int = 256,
+    files_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Upsert arriving files into a current-panel table keyed by (statefips, date); return the table.
@@ -109,10 +113,10 @@ def panel_upsert_merge(
     landed = read_state_daily(spark, data_dir)
     batches = 0
     while max_batches is None or batches < max_batches:
-        batch = _next_batch(spark, files.select("file_id", "received_at"), ledger, files_per_batch)
+        batch = _next_batch(files.select("file_id", "received_at"), ledger, files_per_batch)
         if batch is None:
             break
-        rows = landed.join(F.broadcast(batch), "file_id", "left_semi")
+        rows = landed.join(batch, "file_id", "left_semi")
         incoming = vintage.vintage_candidates(rows, files)
         version = _current_version(ledger)
         current = (
@@ -134,7 +138,7 @@ def text_file_ingest(
     spark: SparkSession,
     data_dir: str,
     target_root: str | None = None,
-    files_per_batch: int = 256,
+    files_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Load delivered text files into the typed panel; return the loaded rows.
@@ -150,13 +154,13 @@ def text_file_ingest(
     headers = header_check(lines)
     batches = 0
     while max_batches is None or batches < max_batches:
-        batch = _next_batch(spark, files, ledger, files_per_batch)
+        batch = _next_batch(files, ledger, files_per_batch)
         if batch is None:
             break
-        verdict = headers.join(F.broadcast(batch), "file_id", "left_semi")
+        verdict = headers.join(batch, "file_id", "left_semi")
         good_files = verdict.where("header_ok").select("file_id")
         bad_files = verdict.where(~F.col("header_ok")).select("file_id", F.lit("bad_header").alias("reason"))
-        checked = validate_lines(lines.join(F.broadcast(good_files), "file_id", "left_semi"))
+        checked = validate_lines(lines.join(good_files, "file_id", "left_semi"))
         seq = ledger.next_seq()
         bad_files.write.mode("overwrite").parquet(f"{target_root}/rejected_files/seq={seq}")
         checked.where(~F.col("accepted")).select("file_id", "line_no", "reason").write.mode("overwrite").parquet(
