@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.functions import fraction_to_percent
-from panelmart.operators import correlation, crossstate, earnings, events, joins, model, quality, series, vintage
+from panelmart.operators import correlation, crossstate, earnings, events, joins, model, modeling, quality, series, vintage
 from panelmart.sources import read_earnings, read_panel_files, read_state_daily, read_state_events
 from panelmart.operators.quantiles import rank_bounded_percentiles
 from panelmart.sources.states import resolve_state, state_dimension
@@ -315,3 +315,32 @@ def panel_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_state_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_state_rows(read_state_daily(spark, data_dir))
+
+
+# -- recovery models ---------------------------------------------------------------------------------------
+
+
+def changepoint_detection(spark: SparkSession, data_dir: str, window_days: int = 14, min_score: float = 6.0) -> DataFrame:
+    """Days where a state's income-band or industry series shifts to a new level."""
+    both = income_series_long(spark, data_dir).unionByName(sector_series_long(spark, data_dir))
+    return modeling.level_shifts(both, window_days, min_score)
+
+
+def recovery_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decay-to-level curve per state and income band after its trough."""
+    long = income_series_long(spark, data_dir)
+    return modeling.recovery_curve_fit(long, series.recovery_summary(long))
+
+
+def recovery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed or projected date each state's income band regains its baseline."""
+    long = income_series_long(spark, data_dir)
+    summary = series.recovery_summary(long)
+    fits = modeling.recovery_curve_fit(long, summary)
+    return modeling.recovery_forecast(fits, summary, series.recovery_date(long, summary))
+
+
+def state_trajectory_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """States grouped by how alike their monthly income-band paths are."""
+    long = income_series_long(spark, data_dir).where(crossstate.in_state_dimension())
+    return modeling.trajectory_clusters(long, k)
