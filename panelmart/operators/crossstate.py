@@ -126,3 +126,12 @@ def sector_income_correlation(current_latest: DataFrame, x: str = "lowIncome", y
     )
     corr = F.when((F.col("n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_c"))
     return agg.select("stateFips", "n", corr.alias("corr"))
+
+
+def recovery_breadth(series: DataFrame, threshold: float = 0.0) -> DataFrame:
+    """Per (date, series): dimension states with a value, how many are at or above baseline, and their share."""
+    pts = valid_points(series).where(in_state_dimension())
+    return pts.groupBy("date", "series").agg(
+        F.count("*").alias("states"),
+        F.count_if(F.col("pct") >= F.lit(threshold)).alias("recovered_states"),
+    ).withColumn("share_recovered", F.col("recovered_states") / F.col("states"))

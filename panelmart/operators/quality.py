@@ -60,7 +60,10 @@ def late_file_report(panel_files: DataFrame, slow_hours: float = 72.0) -> DataFr
     )
     days = files.select(
         "file_id", "_scope", "_all", "_pub", "_rec",
-        F.explode(F.sequence("coverage_start", "coverage_end")).alias("_day"),
+        # A window whose end precedes its start covers no day.
+        F.explode(
+            F.when(F.col("coverage_start") <= F.col("coverage_end"), F.sequence("coverage_start", "coverage_end"))
+        ).alias("_day"),
     )
     # Strictly earlier arrivals: group ties on arrival time before the running maximum.
     per_arrival = days.groupBy("_scope", "_all", "_day", "_rec").agg(F.max("_pub").alias("_maxpub"))
@@ -110,3 +113,21 @@ def range_violations(state_daily: DataFrame) -> DataFrame:
     rows = landing_dedup(state_daily)
     long = rows.unpivot(["row_id"], list(MEASURE_COLUMNS), "measure", "value")
     return long.where(F.isnan("value") | (F.abs("value") > 1))
+
+
+def publication_lag(state_daily: DataFrame, panel_files: DataFrame) -> DataFrame:
+    """Per landed file: distinct records, first and last real observation date, publication time,
+    and the days from the last observation to publication (the publisher's latency)."""
+    rows = landing_dedup(state_daily).select("file_id", panel_date().alias("d"))
+    per_file = rows.groupBy("file_id").agg(
+        F.count("*").alias("rows"), F.min("d").alias("first_date"), F.max("d").alias("last_date")
+    )
+    j = per_file.join(panel_files.select("file_id", "published_at"), "file_id", "left")
+    return j.select(
+        "file_id",
+        "rows",
+        "first_date",
+        "last_date",
+        "published_at",
+        F.datediff(F.to_date("published_at"), F.col("last_date")).cast("int").alias("lag_days"),
+    )

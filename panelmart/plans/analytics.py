@@ -49,6 +49,13 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.star_join(income_fact(spark, data_dir), state_dimension(spark), INCOME)
 
 
+def sector_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Sector row with state name, postal code and quarter (key published as stateFips)."""
+    sector = sector_fact(spark, data_dir)
+    keyed = sector.select(F.col("statefips").alias("stateFips"), *[c for c in sector.columns if c != "statefips"])
+    return joins.star_join(keyed, state_dimension(spark), SECTOR)
+
+
 def landing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per landed record id."""
     return vintage.landing_dedup(read_state_daily(spark, data_dir))
@@ -233,6 +240,11 @@ def sector_income_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return crossstate.sector_income_correlation(both)
 
 
+def band_recovery_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and income band: how many states are back at or above baseline."""
+    return crossstate.recovery_breadth(income_series_long(spark, data_dir))
+
+
 def state_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.state_pair_correlation(current_national(spark, data_dir))
 
@@ -313,6 +325,10 @@ def panel_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.panel_quality_report(read_state_daily(spark, data_dir))
 
 
+def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.publication_lag(read_state_daily(spark, data_dir), read_panel_files(spark, data_dir))
+
+
 def unknown_state_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_state_rows(read_state_daily(spark, data_dir))
 

@@ -605,3 +605,23 @@ UNION ALL SELECT 'State', {len(STATES)}"""
 CREATE_ONLY_WRITE_SQL = "SELECT true AS first_ok, true AS second_refused, count(*) AS rows_after FROM state_daily"
 
 PARTITIONED_FACT_WRITE_SQL = f"WITH {NATIONAL_CTE} SELECT *, CAST(year(date) AS INTEGER) AS year FROM national"
+
+SECTOR_STAR_JOIN_SQL = f"""WITH {STATES_CTE}, {DATED_CTE}
+SELECT f.statefips AS stateFips, s.state, s.stateCode, f.obs_date AS date, CAST(quarter(f.obs_date) AS INTEGER) AS quarter,
+  f.emp_combined_ss40 * CAST(100 AS FLOAT) AS TradeTransportationUtilities,
+  f.emp_combined_ss60 * CAST(100 AS FLOAT) AS ProfessionalandBusinessServices,
+  f.emp_combined_ss65 * CAST(100 AS FLOAT) AS EducationandHealthServices,
+  f.emp_combined_ss70 * CAST(100 AS FLOAT) AS LeisureandHospitality
+FROM sd f LEFT JOIN states s ON f.statefips = s.stateFips"""
+
+BAND_RECOVERY_BREADTH_SQL = f"""WITH {LATEST_CTES}
+SELECT date, series, count(*) AS states, count(*) FILTER (WHERE pct >= 0) AS recovered_states,
+  CAST(count(*) FILTER (WHERE pct >= 0) AS DOUBLE) / count(*) AS share_recovered
+FROM vp WHERE stateFips IN ({_STATE_CODES}) GROUP BY date, series"""
+
+PUBLICATION_LAG_SQL = f"""WITH {_DEDUP_CTE},
+pf AS (SELECT file_id, count(*) AS rows, min(TRY(make_date(year, month, day))) AS first_date,
+         max(TRY(make_date(year, month, day))) AS last_date FROM dd GROUP BY file_id)
+SELECT pf.file_id, pf.rows, pf.first_date, pf.last_date, f.published_at,
+  CAST(date_diff('day', pf.last_date, CAST(f.published_at AS DATE)) AS INTEGER) AS lag_days
+FROM pf LEFT JOIN panel_files f USING (file_id)"""

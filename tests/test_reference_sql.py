@@ -12,6 +12,9 @@ JOBS = {
     "DATE_DIMENSION": analytics.date_dimension,
     "STATE_DIMENSION": analytics.state_dimension_table,
     "STAR_JOIN": analytics.star_join,
+    "SECTOR_STAR_JOIN": analytics.sector_star_join,
+    "BAND_RECOVERY_BREADTH": analytics.band_recovery_breadth,
+    "PUBLICATION_LAG": analytics.publication_lag,
     "STATE_SERIES": analytics.state_series,
     "LANDING_DEDUP": analytics.landing_dedup,
     "LATEST_VINTAGE_PANEL": analytics.latest_vintage_panel,
