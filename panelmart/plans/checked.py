@@ -20,7 +20,8 @@ def csv_scan_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_strict(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Split data lines into accepted typed rows and a quarantine with reasons; return each line's verdict."""
     out_root = (out_root or new_run_dir(spark, "csv-strict")).rstrip("/")
-    checked = validate_lines(read_panel_text(spark, data_dir))
+    # Validated once; accepted rows and the quarantine are both written from this copy.
+    checked = validate_lines(read_panel_text(spark, data_dir)).checkpoint()
     checked.where("accepted").select("file_id", "line_no", *PANEL_COLUMNS).write.mode("errorifexists").parquet(f"{out_root}/accepted")
     checked.where(~F.col("accepted")).select("file_id", "line_no", "reason").write.mode("errorifexists").parquet(f"{out_root}/quarantine")
     ok = spark.read.parquet(f"{out_root}/accepted").select("file_id", "line_no", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))

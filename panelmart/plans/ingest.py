@@ -157,10 +157,11 @@ def text_file_ingest(
         batch = _next_batch(files, ledger, files_per_batch)
         if batch is None:
             break
-        verdict = headers.join(batch, "file_id", "left_semi")
+        verdict = headers.join(batch, "file_id", "left_semi").checkpoint()
         good_files = verdict.where("header_ok").select("file_id")
         bad_files = verdict.where(~F.col("header_ok")).select("file_id", F.lit("bad_header").alias("reason"))
-        checked = validate_lines(lines.join(good_files, "file_id", "left_semi"))
+        # Validated once; the quarantine and the panel rows are both written from this copy.
+        checked = validate_lines(lines.join(good_files, "file_id", "left_semi")).checkpoint()
         seq = ledger.next_seq()
         bad_files.write.mode("overwrite").parquet(f"{target_root}/rejected_files/seq={seq}")
         checked.where(~F.col("accepted")).select("file_id", "line_no", "reason").write.mode("overwrite").parquet(
