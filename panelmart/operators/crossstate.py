@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.functions import calendar_quarter, is_valid
-from panelmart.operators.series import SERIES_KEY, valid_points
+from panelmart.operators.series import valid_points
 from panelmart.sources.states import STATE_FIPS
 
 
