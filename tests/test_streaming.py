@@ -1,6 +1,11 @@
 """Streaming jobs restart from their checkpoint without losing or repeating records."""
 
+import glob
 import math
+import os
+import shutil
+
+from pyspark.sql import functions as F
 
 from panelmart.plans import analytics
 from panelmart.streaming import panel as streams
@@ -45,3 +50,29 @@ def test_windowed_arrivals_count_every_record_once(spark, small, scratch):
     # Windows still open when the stream stops are not emitted in append mode.
     assert 0 < total <= landed
     assert out.where("window_end <= window_start").count() == 0
+
+
+
+def test_ingest_picks_up_new_files_across_runs(spark, odd, scratch):
+    """The landed table is split by landing time into four parts that arrive one run at a time."""
+    landed = spark.read.parquet(f"{odd}/state_daily.parquet")
+    times = sorted(r[0] for r in landed.select("loaded_at").distinct().collect())
+    cuts = [None, *(times[len(times) * i // 4] for i in range(1, 4)), None]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    work = f"{scratch}/work"
+    counts = []
+    for i in range(4):
+        part = landed
+        if cuts[i] is not None:
+            part = part.where(F.col("loaded_at") >= F.lit(cuts[i]))
+        if cuts[i + 1] is not None:
+            part = part.where(F.col("loaded_at") < F.lit(cuts[i + 1]))
+        part.coalesce(1).write.parquet(f"{scratch}/staging{i}")
+        (written,) = glob.glob(f"{scratch}/staging{i}/*.parquet")
+        shutil.copy(written, f"{landing}/state_daily_{i:02d}.parquet")
+        counts.append(streams.stream_panel_ingest(spark, landing, work).count())
+    distinct = landed.select("row_id").distinct().count()
+    assert counts == sorted(counts) and counts[0] < counts[-1] == distinct
+    final = streams.stream_panel_ingest(spark, landing, work)
+    assert final.count() == distinct and final.select("row_id").distinct().count() == distinct
