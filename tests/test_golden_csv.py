@@ -94,3 +94,20 @@ def test_strict_read_rejects_bad_rows(spark, golden, scratch):
     path = f"{scratch}/panel.csv"
     with pytest.raises(Exception):
         csv_scan_typed(spark, path, strict=True).collect()
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_date_text_helpers(spark, ansi):
+    from pyspark.sql import functions as F
+
+    from panelmart.functions import concat_date_parts, parse_date_text
+
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame(
+            [(2020, 3, 5), (2020, 2, 30), (2020, None, 5), (2021, 12, 31)], "y int, m int, d int"
+        ).select(concat_date_parts("y", "m", "d").alias("t")).select("t", parse_date_text(F.col("t")).alias("d"))
+        got = [tuple(r) for r in df.collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert got == [("2020-3-5", D(2020, 3, 5)), ("2020-2-30", None), ("2020-5", None), ("2021-12-31", D(2021, 12, 31))]
