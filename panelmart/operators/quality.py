@@ -102,7 +102,9 @@ def panel_quality_report(state_daily: DataFrame) -> DataFrame:
 
 def unknown_state_rows(state_daily: DataFrame) -> DataFrame:
     """State codes outside the State dimension (NULL its own group): records and date range."""
-    rows = landing_dedup(state_daily).where(F.col("statefips").isNull() | ~in_state_dimension("statefips"))
+    # Copies of a record are identical, so filtering before de-duplication is exact and
+    # only the (rare) unknown-state records are shuffled.
+    rows = landing_dedup(state_daily.where(F.col("statefips").isNull() | ~in_state_dimension("statefips")))
     return rows.groupBy("statefips").agg(
         F.count("*").alias("rows"), F.min(panel_date()).alias("first_date"), F.max(panel_date()).alias("last_date")
     )
@@ -110,9 +112,10 @@ def unknown_state_rows(state_daily: DataFrame) -> DataFrame:
 
 def range_violations(state_daily: DataFrame) -> DataFrame:
     """(row_id, measure, value) for every measure that is NaN or above 1 in absolute value."""
-    rows = landing_dedup(state_daily)
-    long = rows.unpivot(["row_id"], list(MEASURE_COLUMNS), "measure", "value")
-    return long.where(F.isnan("value") | (F.abs("value") > 1))
+    # Violations are found first and only they are de-duplicated (copies are identical),
+    # so the shuffle carries the violating values, not the whole landed table.
+    long = state_daily.unpivot(["row_id"], list(MEASURE_COLUMNS), "measure", "value")
+    return long.where(F.isnan("value") | (F.abs("value") > 1)).dropDuplicates(["row_id", "measure"])
 
 
 def publication_lag(state_daily: DataFrame, panel_files: DataFrame) -> DataFrame:
