@@ -343,14 +343,14 @@ def changepoint_detection(spark: SparkSession, data_dir: str, window_days: int =
 
 
 def recovery_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decay-to-level curve per state and income band after its trough."""
-    long = income_series_long(spark, data_dir)
+    """Decay-to-level curve per state and income band after its trough (plausible values only)."""
+    long = modeling.plausible_points(income_series_long(spark, data_dir))
     return modeling.recovery_curve_fit(long, series.recovery_summary(long))
 
 
 def recovery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed or projected date each state's income band regains its baseline."""
-    long = income_series_long(spark, data_dir)
+    """Observed or projected date each state's income band regains its baseline (plausible values only)."""
+    long = modeling.plausible_points(income_series_long(spark, data_dir))
     summary = series.recovery_summary(long)
     fits = modeling.recovery_curve_fit(long, summary)
     return modeling.recovery_forecast(fits, summary, series.recovery_date(long, summary))
