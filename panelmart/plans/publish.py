@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from panelmart.operators import model
 from panelmart.session import is_complete, new_database, new_run_dir
 from panelmart.sources import sinks
+from panelmart.sources.csvfiles import csv_scan_typed
 from panelmart.sources.states import state_dimension
 from panelmart.sources.tables import read_table
 from panelmart.spec import INCOME_MEASURES, PANEL_SCHEMA, STAR_TABLES
@@ -96,6 +97,15 @@ def star_schema_load(spark: SparkSession, data_dir: str, database: str | None =
     return publish_star(spark, read_panel(spark, data_dir), database, stage_root)
 
 
+def star_schema_load_csv(
+    spark: SparkSession, csv_path: str, database: str | None = None, stage_root: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The whole load from delivered CSV files (header skipped, fields bound by position to the declared schema)."""
+    database = database or new_database(spark)
+    stage_root = stage_root or new_run_dir(spark, "star-stage")
+    return publish_star(spark, csv_scan_typed(spark, csv_path, strict=strict), database, stage_root)
+
+
 def staged_bulk_load(spark: SparkSession, data_dir: str, database: str | None = None, stage_root: str | None = None) -> DataFrame:
     """Stage all four tables as folders, then register each folder by name; counts read back."""
     return star_schema_load(spark, data_dir, database, stage_root)

@@ -111,3 +111,11 @@ def test_date_text_helpers(spark, ansi):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert got == [("2020-3-5", D(2020, 3, 5)), ("2020-2-30", None), ("2020-5", None), ("2021-12-31", D(2021, 12, 31))]
+
+
+def test_star_load_from_csv(spark, golden, scratch):
+    from panelmart.plans import publish
+
+    path = f"{scratch}/panel.csv"
+    counts = {r.table_name: r.row_count for r in publish.star_schema_load_csv(spark, path).collect()}
+    assert counts == {"National": 13, "Sector": 13, "Date": 9, "State": 55}
