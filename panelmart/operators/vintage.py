@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelmart.functions import fraction_to_percent
 from panelmart.operators.model import panel_date
+from panelmart.operators.ordered import previous_in_order
 from panelmart.spec import INCOME_MEASURES, MEASURE_COLUMNS, SECTOR_MEASURES
 
 VINTAGE_ORDER: tuple[str, ...] = ("published_at", "received_at", "file_id", "line_no")
@@ -76,22 +77,29 @@ def revision_history(candidates: DataFrame) -> DataFrame:
 
     A candidate starts a new version when it is the first or any measure differs
     from the previous candidate in vintage order (NULL equals NULL, NaN equals NaN).
+    The previous and next rows are found per publication day plus a boundary
+    table, so a state and date restated by very many files is spread over many
+    window groups instead of one.
     """
     key = ["statefips", "date"]
-    w = Window.partitionBy(*key).orderBy(*[F.col(c) for c in VINTAGE_ORDER])
-    changed = F.lit(False)
+    # Slices: one per publication day, in vintage order (NULL publication first).
+    day = F.to_date("published_at")
+    asc = [F.col(c).asc_nulls_first() for c in VINTAGE_ORDER]
+    prev = previous_in_order(candidates, key, asc, list(MEASURE_COLUMNS), day)
+    changed = ~F.col("_has_prev")
     for m in MEASURE_COLUMNS:
-        changed = changed | ~F.col(m).eqNullSafe(F.lag(m).over(w))
-    starts = candidates.withColumn("_new", (F.row_number().over(w) == 1) | changed).where("_new")
-    wv = Window.partitionBy(*key).orderBy(*[F.col(c) for c in VINTAGE_ORDER])
-    nxt = F.lead("published_at").over(wv)
-    return starts.select(
+        changed = changed | ~F.col(m).eqNullSafe(F.col(f"prev_{m}"))
+    starts = prev.where(changed).select(*candidates.columns)
+    # The next version is the previous row in descending vintage order.
+    desc = [F.col(c).desc_nulls_last() for c in VINTAGE_ORDER]
+    nxt = previous_in_order(starts, key, desc, ["published_at"], day, descending=True)
+    return nxt.select(
         "statefips",
         "date",
         "file_id",
         F.col("published_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        F.lead(F.lit(1)).over(wv).isNull().alias("is_current"),
+        F.col("prev_published_at").alias("valid_to"),
+        (~F.col("_has_prev")).alias("is_current"),
         *MEASURE_COLUMNS,
     )
 

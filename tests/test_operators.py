@@ -104,3 +104,39 @@ def test_exact_percentiles_split_a_hot_group(spark):
         assert got[g].n == len(vals)
         for name, p in (("p25", 0.25), ("p50", 0.5), ("p90", 0.9)):
             assert math.isclose(getattr(got[g], name), float(np.quantile(vals, p)), rel_tol=1e-12)
+
+
+def test_previous_in_order_across_slices(spark):
+    from pyspark.sql import functions as F
+
+    from panelmart.operators.ordered import previous_in_order
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(600):
+        key = 1 if i < 550 else 2
+        slot = rng.randrange(0, 40)
+        day = None if rng.random() < 0.05 else D(2021, 1, 1) + datetime.timedelta(days=slot // 4)
+        rows.append((key, day, slot % 4 * 1000 + i, rng.choice([None, 1.0, 2.0, float("nan")])))
+    df = spark.createDataFrame(rows, "k int, d date, o long, v double")
+    order = [F.col("d").asc_nulls_first(), F.col("o").asc()]
+    got = {
+        (r.k, r.o): (r._has_prev, r.prev_v)
+        for r in previous_in_order(df, ["k"], order, ["v"], F.col("d")).collect()
+    }
+    for key in (1, 2):
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is not None, r[1] or D(1, 1, 1), r[2]))
+        for i, r in enumerate(mine):
+            has_prev, prev = got[(key, r[2])]
+            assert has_prev == (i > 0)
+            want = mine[i - 1][3] if i else None
+            assert (prev is None and want is None) or (prev == want) or (math.isnan(prev) and math.isnan(want))
+    back = {
+        (r.k, r.o): r._has_prev
+        for r in previous_in_order(
+            df, ["k"], [F.col("d").desc_nulls_last(), F.col("o").desc()], ["v"], F.col("d"), descending=True
+        ).collect()
+    }
+    for key in (1, 2):
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is not None, r[1] or D(1, 1, 1), r[2]))
+        assert [back[(key, r[2])] for r in mine] == [True] * (len(mine) - 1) + [False]
