@@ -1,12 +1,12 @@
 """The previous row of the same key in a given order, without gathering a key in one task.
 
-A key's rows are cut into slices by a column that is monotone in the order (for
-vintages: the publication day), so a key with very many rows spreads over many
-window groups. Each slice gets its lag from a window over the slice; the first
+A key's rows are cut into slices along the order (by row count through a range
+partitioning, or by a column monotone in the order), so a key with very many
+rows spreads over many window groups. Each slice gets its lag from a window over the slice; the first
 row of a slice takes the last row of the key's preceding slice, found in a
-small boundary table (one row per key and slice). Slices are a pure function of
-the row, so every recomputation (a retried task, a second consumer of the plan)
-cuts them the same way. A descending order, with descending slices, yields the
+small boundary table (one row per key and slice). Slices are pinned before use,
+so every recomputation (a retried task, a second consumer of the plan) sees the
+same cut. A descending order, with descending slices, yields the
 next row instead of the previous one.
 """
 
@@ -21,16 +21,30 @@ def previous_in_order(
     keys: list[str],
     order: list[Column],
     values: list[str],
-    slice_by: Column,
+    slice_by: Column | None = None,
     descending: bool = False,
 ) -> DataFrame:
     """`df` with `_has_prev` and `prev_<v>` for each of `values`: the previous row of the same key in `order`.
 
-    `slice_by` must never decrease along `order` (never increase when `descending`).
-    Rows equal in every order column may come in either order.
+    Slices come from `slice_by`, which must never decrease along `order` (never
+    increase when `descending`); without it, from a range partitioning of
+    (keys, order) into `spark.sql.shuffle.partitions` parts, so no slice holds more
+    than about its share of the rows. That partitioning is materialized once
+    (`checkpoint`, in the session's checkpoint folder) so that every consumer and
+    every retried task sees the same slices. Rows equal in every order column may
+    come in either order.
     """
     cols = df.columns
-    sliced = df.withColumn("_slice", slice_by)
+    if slice_by is None:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sliced = (
+            df.repartitionByRange(parts, *[F.col(k) for k in keys], *order)
+            .withColumn("_slice", F.spark_partition_id())
+            .checkpoint()
+        )
+        descending = False
+    else:
+        sliced = df.withColumn("_slice", slice_by)
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     ranked = sliced.select(
         "*",

@@ -72,27 +72,35 @@ def current_sector(latest: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(candidates: DataFrame) -> DataFrame:
-    """Validity intervals of published values per (statefips, date).
+def _versions_by_window(candidates: DataFrame) -> DataFrame:
+    key = ["statefips", "date"]
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in VINTAGE_ORDER])
+    changed = F.row_number().over(w) == 1
+    for m in MEASURE_COLUMNS:
+        changed = changed | ~F.col(m).eqNullSafe(F.lag(m).over(w))
+    starts = candidates.withColumn("_new", changed).where("_new")
+    return starts.select(
+        "statefips",
+        "date",
+        "file_id",
+        F.col("published_at").alias("valid_from"),
+        F.lead("published_at").over(w).alias("valid_to"),
+        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+        *MEASURE_COLUMNS,
+    )
 
-    A candidate starts a new version when it is the first or any measure differs
-    from the previous candidate in vintage order (NULL equals NULL, NaN equals NaN).
-    The previous and next rows are found per publication day plus a boundary
-    table, so a state and date restated by very many files is spread over many
-    window groups instead of one.
-    """
+
+def _versions_by_slices(candidates: DataFrame) -> DataFrame:
     key = ["statefips", "date"]
-    # Slices: one per publication day, in vintage order (NULL publication first).
-    day = F.to_date("published_at")
     asc = [F.col(c).asc_nulls_first() for c in VINTAGE_ORDER]
-    prev = previous_in_order(candidates, key, asc, list(MEASURE_COLUMNS), day)
+    prev = previous_in_order(candidates, key, asc, list(MEASURE_COLUMNS))
     changed = ~F.col("_has_prev")
     for m in MEASURE_COLUMNS:
         changed = changed | ~F.col(m).eqNullSafe(F.col(f"prev_{m}"))
     starts = prev.where(changed).select(*candidates.columns)
     # The next version is the previous row in descending vintage order.
     desc = [F.col(c).desc_nulls_last() for c in VINTAGE_ORDER]
-    nxt = previous_in_order(starts, key, desc, ["published_at"], day, descending=True)
+    nxt = previous_in_order(starts, key, desc, ["published_at"])
     return nxt.select(
         "statefips",
         "date",
@@ -104,6 +112,28 @@ def revision_history(candidates: DataFrame) -> DataFrame:
     )
 
 
+def revision_history(candidates: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+    """Validity intervals of published values per (statefips, date).
+
+    A candidate starts a new version when it is the first or any measure differs
+    from the previous candidate in vintage order (NULL equals NULL, NaN equals NaN).
+
+    Candidates per key grow with the number of deliveries, so keys are first
+    counted (a partially aggregated pass). Keys with at most `hot_rows`
+    candidates are ordered by one window each; hotter keys are cut into
+    range-partitioned slices joined by a boundary table, so no task holds more
+    than its share of them. With no hot key the second path is not planned.
+    """
+    key = ["statefips", "date"]
+    hot = candidates.groupBy(*key).count().where(F.col("count") > hot_rows).select(*key)
+    if hot.isEmpty():
+        return _versions_by_window(candidates)
+    marked = candidates.join(hot.withColumn("_hot", F.lit(True)), key, "left")
+    cold = _versions_by_window(marked.where(F.col("_hot").isNull()).drop("_hot"))
+    warm = _versions_by_slices(marked.where(F.col("_hot")).drop("_hot"))
+    return cold.unionByName(warm)
+
+
 def revision_stats(candidates: DataFrame) -> DataFrame:
     """Per (statefips, date): distinct files, first and newest emp_combined, and the revision."""
     order = [F.col(c) for c in VINTAGE_ORDER]

@@ -104,3 +104,16 @@ def test_partitioned_write_reads_back_all_rows(spark, odd):
         df.drop("year"),
         national.toPandas(),
     )
+
+
+@pytest.mark.parametrize("hot_rows", [0, 2])
+def test_revision_history_hot_key_path(spark, odd, hot_rows):
+    """All keys (0) or the keys with more than two candidates (2) take the sliced path."""
+    from panelmart.operators import vintage
+    from panelmart.plans import reference_sql
+    from tests.compare import assert_same_rows, duck
+
+    cand = vintage.vintage_candidates(
+        spark.read.parquet(f"{odd}/state_daily.parquet"), spark.read.parquet(f"{odd}/panel_files.parquet")
+    )
+    assert_same_rows(vintage.revision_history(cand, hot_rows), duck(odd, reference_sql.REVISION_HISTORY_SQL))
