@@ -70,3 +70,41 @@ def previous_in_order(
         F.when(first, F.col("_before").isNotNull()).otherwise(F.lit(True)).alias("_has_prev"),
         *[F.when(first, F.col(f"_before.{v}")).otherwise(F.col(f"_lag_{v}")).alias(f"prev_{v}") for v in values],
     )
+
+
+def max_before(df: DataFrame, keys: list[str], order: str, value: str, hot_rows: int = 1_000_000) -> DataFrame:
+    """`df` with `max_before`: the greatest `value` among rows of the same key with a strictly smaller `order`.
+
+    Rows are first reduced to one per (key, order) value. Keys with at most
+    `hot_rows` of those use one running window each; larger keys are cut into
+    range-partitioned slices (pinned with `checkpoint`), each slice takes a
+    running maximum of its own rows, and the maximum over all earlier slices
+    comes from a small per-slice table.
+    """
+    per = df.groupBy(*keys, order).agg(F.max(value).alias("_v"))
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    hot = per.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys)
+    if hot.isEmpty():
+        scanned = per.select(*keys, order, F.max("_v").over(before).alias("max_before"))
+    else:
+        marked = per.join(hot.withColumn("_hot", F.lit(True)), keys, "left")
+        cold = marked.where(F.col("_hot").isNull()).select(*keys, order, F.max("_v").over(before).alias("max_before"))
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sliced = (
+            marked.where(F.col("_hot"))
+            .select(*keys, order, "_v")
+            .repartitionByRange(parts, *[F.col(k) for k in keys], F.col(order))
+            .withColumn("_slice", F.spark_partition_id())
+            .checkpoint()
+        )
+        inner = Window.partitionBy(*keys, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        within = sliced.select(*keys, order, "_slice", F.max("_v").over(inner).alias("_in"))
+        earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        slice_max = sliced.groupBy(*keys, "_slice").agg(F.max("_v").alias("_sm")).select(
+            *keys, "_slice", F.max("_sm").over(earlier).alias("_prior")
+        )
+        warm = within.join(slice_max, [*keys, "_slice"]).select(
+            *keys, order, F.greatest("_in", "_prior").alias("max_before")
+        )
+        scanned = cold.unionByName(warm)
+    return df.join(scanned, [*keys, order], "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelmart.operators.crossstate import in_state_dimension
 from panelmart.operators.model import panel_date
+from panelmart.operators.ordered import max_before
 from panelmart.operators.vintage import landing_dedup
 from panelmart.spec import MEASURE_COLUMNS
 
@@ -40,7 +41,7 @@ def redelivered_files(panel_files: DataFrame) -> DataFrame:
     return ranked.where(F.col("copies") > 1).withColumn("is_repeat", F.col("delivery") > 1)
 
 
-def late_file_report(panel_files: DataFrame, slow_hours: float = 72.0) -> DataFrame:
+def late_file_report(panel_files: DataFrame, slow_hours: float = 72.0, hot_rows: int = 1_000_000) -> DataFrame:
     """Files received long after publication, or after a newer overlapping vintage had arrived.
 
     Superseded is decided per covered day: each file is expanded to the days of
@@ -65,13 +66,10 @@ def late_file_report(panel_files: DataFrame, slow_hours: float = 72.0) -> DataFr
             F.when(F.col("coverage_start") <= F.col("coverage_end"), F.sequence("coverage_start", "coverage_end"))
         ).alias("_day"),
     )
-    # Strictly earlier arrivals: group ties on arrival time before the running maximum.
-    per_arrival = days.groupBy("_scope", "_all", "_day", "_rec").agg(F.max("_pub").alias("_maxpub"))
-    w = Window.partitionBy("_scope", "_all", "_day").orderBy("_rec").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = per_arrival.select("_scope", "_all", "_day", "_rec", F.max("_maxpub").over(w).alias("_earlier_pub"))
-    flagged = days.join(earlier, ["_scope", "_all", "_day", "_rec"]).groupBy("file_id").agg(
-        F.max((F.col("_earlier_pub") > F.col("_pub")).cast("int")).alias("_sup")
-    )
+    # The newest publication among strictly earlier arrivals covering the same day;
+    # a day covered by very many files is split over many tasks.
+    earlier = max_before(days, ["_scope", "_all", "_day"], "_rec", "_pub", hot_rows)
+    flagged = earlier.groupBy("file_id").agg(F.max((F.col("max_before") > F.col("_pub")).cast("int")).alias("_sup"))
     delay = F.timestamp_diff("MICROSECOND", F.col("published_at"), F.col("received_at")) / F.lit(3_600_000_000.0)
     out = panel_files.select("file_id", delay.alias("delay_hours")).join(flagged, "file_id", "left").select(
         "file_id",

@@ -140,3 +140,16 @@ def test_previous_in_order_across_slices(spark):
     for key in (1, 2):
         mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is not None, r[1] or D(1, 1, 1), r[2]))
         assert [back[(key, r[2])] for r in mine] == [True] * (len(mine) - 1) + [False]
+
+
+def test_max_before_matches_brute_force_on_both_paths(spark):
+    from panelmart.operators.ordered import max_before
+
+    rng = random.Random(5)
+    rows = [(rng.choice([1, 1, 1, 2]), rng.randrange(0, 60), float(rng.randrange(0, 1000)), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "k int, t int, v double, id int")
+    for hot_rows in (1_000_000, 10):
+        got = {r.id: r.max_before for r in max_before(df, ["k"], "t", "v", hot_rows).collect()}
+        for k, t, _, i in rows:
+            earlier = [v for k2, t2, v, _ in rows if k2 == k and t2 < t]
+            assert got[i] == (max(earlier) if earlier else None)

@@ -117,3 +117,13 @@ def test_revision_history_hot_key_path(spark, odd, hot_rows):
         spark.read.parquet(f"{odd}/state_daily.parquet"), spark.read.parquet(f"{odd}/panel_files.parquet")
     )
     assert_same_rows(vintage.revision_history(cand, hot_rows), duck(odd, reference_sql.REVISION_HISTORY_SQL))
+
+
+def test_late_file_report_sliced_path(spark, odd):
+    """Every covered day takes the sliced running maximum."""
+    from panelmart.operators import quality
+    from panelmart.plans import reference_sql
+    from tests.compare import assert_same_rows, duck
+
+    files = spark.read.parquet(f"{odd}/panel_files.parquet")
+    assert_same_rows(quality.late_file_report(files, hot_rows=0), duck(odd, reference_sql.LATE_FILE_REPORT_SQL))
