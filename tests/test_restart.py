@@ -52,12 +52,21 @@ def test_upsert_merge_is_batch_independent(spark, odd, scratch):
 
 
 def test_text_ingest_rerun_adds_nothing(spark, odd, scratch):
+    from panelmart.sources.csvfiles import header_check, validate_lines
+
     first = ingest.text_file_ingest(spark, odd, scratch, files_per_batch=10)
     n = first.count()
     again = ingest.text_file_ingest(spark, odd, scratch, files_per_batch=10)
     assert again.count() == n
-    rejected = spark.read.parquet(f"{scratch}/rejected_files")
-    assert rejected.where("reason = 'bad_header'").count() >= 0
+    lines = spark.read.parquet(f"{odd}/panel_text.parquet")
+    headers = header_check(lines)
+    bad_files = spark.read.parquet(f"{scratch}/rejected_files")
+    assert bad_files.count() == headers.where("NOT header_ok").count()
+    good = headers.where("header_ok").select("file_id")
+    verdict = validate_lines(lines.join(good, "file_id", "left_semi"))
+    bad_lines = spark.read.parquet(f"{scratch}/rejected_lines")
+    assert bad_lines.count() == verdict.where("NOT accepted").count()
+    assert n == verdict.where("accepted").count()
 
 
 def test_star_load_refuses_existing_targets(spark, small):
