@@ -65,6 +65,7 @@ def landing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vintage_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows with a state and a real date, tagged with their file's publication and arrival times."""
     return vintage.vintage_candidates(read_state_daily(spark, data_dir), read_panel_files(spark, data_dir))
 
 
@@ -74,26 +75,32 @@ def latest_vintage_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_national(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The National fact of the current panel: newest values per state and date, as percentages."""
     return vintage.current_national(latest_vintage_panel(spark, data_dir))
 
 
 def current_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Sector fact of the current panel: newest industry values per state and date, as percentages."""
     return vintage.current_sector(latest_vintage_panel(spark, data_dir))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of the published values per state and date, one version per change."""
     return vintage.revision_history(vintage_candidates(spark, data_dir))
 
 
 def revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and date: how many files restated the overall value and how far it moved."""
     return vintage.revision_stats(vintage_candidates(spark, data_dir))
 
 
 def income_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current income bands as one row per state, date and band."""
     return series.income_series_long(current_national(spark, data_dir))
 
 
 def sector_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current industries as one row per state, date and industry."""
     return series.sector_series_long(current_sector(spark, data_dir))
 
 
@@ -106,6 +113,7 @@ def state_series(spark: SparkSession, data_dir: str, state="Virginia") -> DataFr
 
 
 def timeline_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current observation with the latest state or national event on or before its date."""
     ev = joins.normalized_events(read_state_events(spark, data_dir))
     return joins.timeline_context(current_national(spark, data_dir), ev)
 
@@ -129,36 +137,44 @@ def dashboard_extract(spark: SparkSession, data_dir: str, state="Virginia") -> D
 
 
 def recovery_summary(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
+    """Per state and income band: trough, latest level and whether it is back at baseline."""
     return series.recovery_summary(income_series_long(spark, data_dir), threshold)
 
 
 def sector_recovery_summary(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
+    """Per state and industry: trough, latest level and whether it is back at baseline."""
     return series.recovery_summary(sector_series_long(spark, data_dir), threshold)
 
 
 def recovery_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and income band: the first day after the trough back at or above baseline."""
     long = income_series_long(spark, data_dir)
     return series.recovery_date(long, series.recovery_summary(long))
 
 
 def trend_slope(spark: SparkSession, data_dir: str, window_days: int = 180) -> DataFrame:
+    """Per state and income band: the recovery trend after the trough, in points per 30 days."""
     long = income_series_long(spark, data_dir)
     return series.trend_slope(long, series.recovery_summary(long), window_days)
 
 
 def first_below_threshold(spark: SparkSession, data_dir: str, threshold: float = -10.0) -> DataFrame:
+    """Per state and income band: the first day below a threshold and the value then."""
     return series.first_below_threshold(income_series_long(spark, data_dir), threshold)
 
 
 def top_hardest_hit_states(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per income band: the states with the deepest troughs."""
     return crossstate.top_by_trough(recovery_summary(spark, data_dir), k)
 
 
 def income_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High minus low income change per state and day, in percentage points."""
     return crossstate.income_gap(current_national(spark, data_dir))
 
 
 def band_spread_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and quarter: mean and largest gap between high and low income."""
     return crossstate.band_spread_by_quarter(income_gap(spark, data_dir))
 
 
@@ -166,38 +182,47 @@ def band_spread_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_7day_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-day mean of each income band per state."""
     return series.rolling_mean(income_series_long(spark, data_dir), 7)
 
 
 def week_over_week_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each income band against the same state's value seven days earlier."""
     return series.lagged_change(income_series_long(spark, data_dir), 7)
 
 
 def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, band and day: the distance below the highest level so far."""
     return series.drawdown(income_series_long(spark, data_dir))
 
 
 def longest_decline_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and band: the longest run of consecutive daily declines."""
     return series.longest_decline_run(income_series_long(spark, data_dir))
 
 
 def days_below_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, band and year: observed days and days below baseline."""
     return series.days_below_baseline(income_series_long(spark, data_dir))
 
 
 def anomaly_zscore(spark: SparkSession, data_dir: str, z_limit: float = 4.0) -> DataFrame:
+    """Day-over-day moves that are extreme for their state and band."""
     return series.anomaly_zscore(income_series_long(spark, data_dir), z_limit)
 
 
 def calendar_fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gap-free daily calendar per state, measures carried forward."""
     return series.calendar_fill_forward(current_national(spark, data_dir), INCOME)
 
 
 def linear_interpolation_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing days of each state's income bands filled by straight lines."""
     return series.linear_interpolation_fill(income_series_long(spark, data_dir))
 
 
 def month_end_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and month: the last observed day's income measures."""
     return series.month_end_values(current_national(spark, data_dir), INCOME)
 
 
@@ -205,31 +230,38 @@ def month_end_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarterly_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, quarter and band: days, mean, lowest and highest level."""
     return crossstate.quarterly_summary(income_series_long(spark, data_dir))
 
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall change rolled up by year, quarter and state with subtotals and a grand total."""
     return crossstate.period_rollup(current_national(spark, data_dir))
 
 
 def cross_state_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and band: count, mean, spread, lowest and highest across states."""
     return crossstate.cross_state_daily_stats(income_series_long(spark, data_dir))
 
 
 def state_vs_national_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's daily band value against the mean of all states that day."""
     return crossstate.state_vs_all_states(income_series_long(spark, data_dir))
 
 
 def state_rank_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States ranked per day by low-income change, best first."""
     return crossstate.state_rank_by_date(current_national(spark, data_dir))
 
 
 def quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean low-income change per state and year, one column per quarter."""
     return crossstate.quarter_pivot(current_national(spark, data_dir))
 
 
 def sector_income_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both facts are projections of the same current-panel row: no join is needed.
+    """Per state: correlation of low-income with leisure and hospitality employment."""
     latest = latest_vintage_panel(spark, data_dir)
     both = latest.select(
         F.col("statefips").alias("stateFips"),
@@ -246,10 +278,12 @@ def band_recovery_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of states: correlation of overall employment over common days."""
     return correlation.state_pair_correlation(current_national(spark, data_dir))
 
 
 def approx_band_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quartiles of each income band per quarter across states and days."""
     pts = series.valid_points(income_series_long(spark, data_dir)).select(
         F.year("date").alias("year"), F.quarter("date").alias("quarter"), "series", "pct"
     )
@@ -267,15 +301,18 @@ def approx_distinct_days(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 
 def event_label_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event timeline with normalized labels and repeated entries collapsed."""
     return events.event_label_normalize(read_state_events(spark, data_dir))
 
 
 def event_window_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state event: overall employment two weeks before and after, and the change."""
     ev = event_label_normalize(spark, data_dir)
     return events.event_window_change(ev, current_national(spark, data_dir))
 
 
 def event_type_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind of event: how many, the mean change around them and the share of declines."""
     return events.event_type_effect(event_window_change(spark, data_dir))
 
 
@@ -283,26 +320,32 @@ def event_type_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each earnings record labelled low, middle or high income."""
     return earnings.band_records(read_earnings(spark, data_dir))
 
 
 def earnings_latest_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current earnings record per worker and year, the latest reported."""
     return earnings.latest_correction(read_earnings(spark, data_dir))
 
 
 def income_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year: workers, mean pay and share in each income band."""
     return earnings.income_band_counts(earnings_latest_correction(spark, data_dir))
 
 
 def industry_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per industry and year: share of workers in each income band."""
     return earnings.industry_band_mix(earnings_latest_correction(spark, data_dir))
 
 
 def earnings_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of annual pay per state and year."""
     return earnings.earnings_percentiles(earnings_latest_correction(spark, data_dir))
 
 
 def earnings_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th pay percentiles per state and year."""
     return earnings.earnings_percentiles_approx(earnings_latest_correction(spark, data_dir))
 
 
@@ -310,26 +353,32 @@ def earnings_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: announced rows against distinct records landed."""
     return quality.file_reconciliation(read_state_daily(spark, data_dir), read_panel_files(spark, data_dir))
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files delivered more than once under one name, first delivery and repeats."""
     return quality.redelivered_files(read_panel_files(spark, data_dir))
 
 
 def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that arrived long after publication or after a newer overlapping vintage."""
     return quality.late_file_report(read_panel_files(spark, data_dir))
 
 
 def panel_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: bad dates, bad states, missing, NaN and out-of-range measures."""
     return quality.panel_quality_report(read_state_daily(spark, data_dir))
 
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: observation date range and days from the last observation to publication."""
     return quality.publication_lag(read_state_daily(spark, data_dir), read_panel_files(spark, data_dir))
 
 
 def unknown_state_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State codes outside the State dimension, with record counts and date range."""
     return quality.unknown_state_rows(read_state_daily(spark, data_dir))
 
 
