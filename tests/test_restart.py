@@ -136,3 +136,23 @@ def test_late_file_report_sliced_path(spark, odd):
 
     files = spark.read.parquet(f"{odd}/panel_files.parquet")
     assert_same_rows(quality.late_file_report(files, hot_rows=0), duck(odd, reference_sql.LATE_FILE_REPORT_SQL))
+
+
+def test_loaders_take_files_missing_from_the_manifest(spark, small, scratch):
+    """A copy of the tables whose manifest lacks one landed file."""
+    import os
+    import shutil
+
+    data = f"{scratch}/data"
+    os.makedirs(data)
+    shutil.copy(f"{small}/state_daily.parquet", f"{data}/state_daily.parquet")
+    files = spark.read.parquet(f"{small}/panel_files.parquet")
+    dropped = spark.read.parquet(f"{small}/state_daily.parquet").select("file_id").first()[0]
+    files.where(files.file_id != dropped).coalesce(1).write.parquet(f"{scratch}/pf")
+    (part,) = [f for f in os.listdir(f"{scratch}/pf") if f.endswith(".parquet")]
+    shutil.copy(f"{scratch}/pf/{part}", f"{data}/panel_files.parquet")
+    loaded = ingest.incremental_file_load(spark, data, f"{scratch}/target")
+    assert loaded.count() == analytics.landing_dedup(spark, data).count()
+    assert loaded.where(loaded.file_id == dropped).count() > 0
+    current = ingest.panel_upsert_merge(spark, data, f"{scratch}/current")
+    assert _same(current, analytics.latest_vintage_panel(spark, data))
