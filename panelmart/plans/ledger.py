@@ -53,7 +53,7 @@ class FileLedger:
         data_schema = T.StructType([*self.schema.fields, T.StructField("run_id", T.StringType())])
         data = self._read(self.data_path, data_schema)
         runs = self.commits().select("run_id").distinct()
-        return data.join(F.broadcast(runs), "run_id", "left_semi").select(*self.schema.fieldNames())
+        return data.join(runs, "run_id", "left_semi").select(*self.schema.fieldNames())
 
     def append(self, rows: DataFrame, files: DataFrame, seq: int) -> str:
         """Write `rows` as a new run, then commit it with the consumed `files`; returns the run id."""

@@ -202,6 +202,7 @@ def stream_latest_value(spark: SparkSession, landing_dir: str, files_dir: str |
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
+        # At most one row per calendar month of the panel's span: a bounded broadcast.
         touched = batch.select("period").distinct()
         try:
             old = sess.read.parquet(target).join(F.broadcast(touched), "period", "left_semi").select(*cols)
