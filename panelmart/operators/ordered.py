@@ -108,3 +108,36 @@ def max_before(df: DataFrame, keys: list[str], order: str, value: str, hot_rows:
         )
         scanned = cold.unionByName(warm)
     return df.join(scanned, [*keys, order], "left")
+
+
+def rank_in_order(df: DataFrame, keys: list[str], order: list[Column], hot_rows: int = 1_000_000) -> DataFrame:
+    """`df` with `_rank` (1-based position in `order` within the key) and `_count` (rows of the key).
+
+    Keys with at most `hot_rows` rows use one window each; larger keys are cut
+    into range-partitioned slices (pinned with `checkpoint`), ranked within each
+    slice, and offset by the rows of the key's earlier slices.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_count"))
+    hot = counts.where(F.col("_count") > hot_rows).select(*keys)
+    whole = Window.partitionBy(*keys).orderBy(*order)
+    if hot.isEmpty():
+        return df.select("*", F.row_number().over(whole).alias("_rank"), F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_count"))
+    marked = df.join(hot.withColumn("_hot", F.lit(True)), keys, "left")
+    cold = marked.where(F.col("_hot").isNull()).drop("_hot")
+    cold = cold.select("*", F.row_number().over(whole).alias("_rank"), F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_count"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        marked.where(F.col("_hot")).drop("_hot")
+        .repartitionByRange(parts, *[F.col(k) for k in keys], *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = sliced.select("*", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order)).alias("_local"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_sn")).select(
+        *keys, "_slice", F.coalesce(F.sum("_sn").over(earlier), F.lit(0)).alias("_offset")
+    )
+    warm = local.join(offsets, [*keys, "_slice"]).join(counts, keys).select(
+        *df.columns, (F.col("_local") + F.col("_offset")).alias("_rank"), "_count"
+    )
+    return cold.unionByName(warm)

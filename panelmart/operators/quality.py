@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.operators.crossstate import in_state_dimension
 from panelmart.operators.model import panel_date
-from panelmart.operators.ordered import max_before
+from panelmart.operators.ordered import max_before, rank_in_order
 from panelmart.operators.vintage import landing_dedup
 from panelmart.spec import MEASURE_COLUMNS
 
@@ -31,14 +31,20 @@ def file_reconciliation(state_daily: DataFrame, panel_files: DataFrame) -> DataF
     return j.select("file_id", "declared_rows", "landed_rows", status.alias("status"))
 
 
-def redelivered_files(panel_files: DataFrame) -> DataFrame:
-    """Files whose exact name occurs more than once, ranked by arrival then file_id."""
-    w = Window.partitionBy("file_name").orderBy("received_at", "file_id")
-    wn = Window.partitionBy("file_name")
-    ranked = panel_files.select(
-        "file_id", "file_name", F.row_number().over(w).cast("int").alias("delivery"), F.count("*").over(wn).cast("int").alias("copies")
+def redelivered_files(panel_files: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+    """Files whose exact name occurs more than once, ranked by arrival then file_id.
+
+    A name delivered very many times is ranked over range slices, not in one task.
+    """
+    files = panel_files.select("file_id", "file_name", "received_at")
+    ranked = rank_in_order(files, ["file_name"], [F.col("received_at").asc(), F.col("file_id").asc()], hot_rows)
+    return ranked.where(F.col("_count") > 1).select(
+        "file_id",
+        "file_name",
+        F.col("_rank").cast("int").alias("delivery"),
+        F.col("_count").cast("int").alias("copies"),
+        (F.col("_rank") > 1).alias("is_repeat"),
     )
-    return ranked.where(F.col("copies") > 1).withColumn("is_repeat", F.col("delivery") > 1)
 
 
 def late_file_report(panel_files: DataFrame, slow_hours: float = 72.0, hot_rows: int = 1_000_000) -> DataFrame:

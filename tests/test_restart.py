@@ -156,3 +156,13 @@ def test_loaders_take_files_missing_from_the_manifest(spark, small, scratch):
     assert loaded.where(loaded.file_id == dropped).count() > 0
     current = ingest.panel_upsert_merge(spark, data, f"{scratch}/current")
     assert _same(current, analytics.latest_vintage_panel(spark, data))
+
+
+@pytest.mark.parametrize("hot_rows", [0, 1_000_000])
+def test_redelivered_files_both_paths(spark, odd, hot_rows):
+    from panelmart.operators import quality
+    from panelmart.plans import reference_sql
+    from tests.compare import assert_same_rows, duck
+
+    files = spark.read.parquet(f"{odd}/panel_files.parquet")
+    assert_same_rows(quality.redelivered_files(files, hot_rows), duck(odd, reference_sql.REDELIVERED_FILES_SQL))
