@@ -136,25 +136,31 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     )
     direct = around.where("linked").select(F.col("pivot").alias("u"), F.col("doc_id").alias("v"))
 
-    # |A xor B| <= t (|A| + |B|) holds for similar sets, with t = (100 - percent) / (100 + percent). If B is farther than
-    # that from the pivot, A and B share more than (apart(A) + t (n_centre - n(A))) / 2 of what sets A apart from it.
+    # Similar sets X and Y differ in at most t (|X| + |Y|) shingles, t = (100 - percent) / (100 + percent). Let X be the one
+    # nearer to the pivot, and one of them not linked to it. Then at least `common_near` of what sets X apart from the pivot,
+    # and `common_far` of what sets Y apart, is in both. So the first apart - common + 1 of each, in one order, meet.
     t = f"({100 - percent}D / {100 + percent})"
-    left = around.withColumn("common", F.expr(f"greatest(1, int(floor((apart + {t} * (n_centre - n)) / 2 - 1e-9)) + 1)"))
-    left = left.where("common <= apart").select(
-        "pivot",
-        F.col("doc_id").alias("u"),
-        F.col("n").alias("n_u"),
-        F.col("apart").alias("apart_u"),
-        F.explode(F.expr("slice(concat(added, removed), 1, apart - common + 1)")).alias("shingle"),
+    largest = f"(n * 100D / {percent})"  # of a set similar to one of n shingles
+    around = around.withColumns(
+        {
+            "common_near": F.expr(
+                f"""greatest(1, ceil(apart - {t} * (n + {largest}) / 2 - 1e-9),
+                floor((apart + {t} * (n_centre - if(linked, n, {largest}))) / 2 - 1e-9) + 1)"""
+            ),
+            "common_far": F.expr(f"greatest(1, ceil(apart - {t} * (n + {largest}) - 1e-9))"),
+        }
     )
-    right = around.where("not linked").select(
-        "pivot",
-        F.col("doc_id").alias("v"),
-        F.col("n").alias("n_v"),
-        F.col("apart").alias("apart_v"),
-        F.explode(F.concat("added", "removed")).alias("shingle"),
+
+    def first(common: str, name: str) -> DataFrame:
+        own = [F.col(c).alias(f"{c}_{name}") for c in ("n", "apart", "linked")]
+        begin = F.explode(F.expr(f"slice(concat(added, removed), 1, int(apart - {common} + 1))")).alias("shingle")
+        return around.where(f"{common} <= apart").select("pivot", F.col("doc_id").alias(name), *own, begin)
+
+    near = first("common_near", "u").join(first("common_far", "v"), ["pivot", "shingle"])
+    near = near.where(
+        f"""not (linked_u and linked_v) and (apart_u < apart_v or apart_u = apart_v and u < v)
+        and apart_v - apart_u <= {t} * (n_u + n_v) + 1e-6"""
     )
-    near = left.join(right, ["pivot", "shingle"]).where(f"u != v and abs(apart_u - apart_v) <= {t} * (n_u + n_v) + 1e-6")
     near = near.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     indirect = (
         near.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")), "u")
