@@ -33,6 +33,7 @@ RULES = (
     ("repeated_lines", "n_lines >= 3 and n_dup_lines = 0", "n_dup_lines > 0.3 * n_lines"),
     ("repeated_words", "n_words >= 50 and n_repeat_words = 0", "n_repeat_words > 0.15 * n_words"),
     ("word_length", "word_chars between 3.5 * n_words and 8 * n_words", "word_chars not between 2.5 * n_words and 12 * n_words"),
+    ("stutters", "n_words >= 20 and n_stutters <= 0.02 * n_words", "n_stutters > 0.2 * n_words"),
     ("capitals", "n_capitals <= 0.1 * word_chars", "n_capitals > 0.4 * word_chars"),
     ("function_words", "n_function_words >= 0.1 * n_words", "n_function_words < 0.03 * n_words"),
     ("sentences", "n_sentence_ends between 0.02 * n_words and 0.3 * n_words", "n_sentence_ends < 0.005 * n_words"),
@@ -54,7 +55,7 @@ def quality_signals(docs: DataFrame) -> DataFrame:
     """Counts for each row of `docs` (doc_id, text), over whole texts; null counts as empty.
 
     n_words, word_chars (characters in words), n_symbols (of #*$%&|<>), n_lines (with a word), n_dup_lines (equal to an earlier
-    line), n_repeat_words (inside a run of 8 words that occurs again), n_capitals, n_function_words, n_sentence_ends.
+    line), n_repeat_words (inside a run of 8 words that occurs again), n_stutters (words equal to the one before), n_capitals, n_function_words, n_sentence_ends.
     """
     lines = r"filter(split(t, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"
     known = ", ".join(f"'{w}'" for w in dict.fromkeys(FUNCTION_WORDS))
@@ -65,6 +66,7 @@ def quality_signals(docs: DataFrame) -> DataFrame:
         "n_lines": "size(l)",
         "n_dup_lines": "size(l) - size(array_distinct(l))",
         "n_repeat_words": _repeated_words(REPEAT_WORDS),
+        "n_stutters": "size(filter(w, (x, i) -> i > 0 and x = w[greatest(i - 1, 0)]))",
         "n_capitals": r"length(regexp_replace(t, '\\P{Lu}+', ''))",
         "n_function_words": f"size(filter(w, x -> lower(x) in ({known})))",
         "n_sentence_ends": r"size(filter(w, x -> right(x, 1) in ('.', '!', '?')))",
