@@ -138,7 +138,8 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
     # Similar sets X and Y differ in at most t (|X| + |Y|) shingles, t = (100 - percent) / (100 + percent). Let X be the one
     # nearer to the pivot, and one of them not linked to it. Then at least `common_near` of what sets X apart from the pivot,
-    # and `common_far` of what sets Y apart, is in both. So the first apart - common + 1 of each, in one order, meet.
+    # and `common_far` of what sets Y apart, is in both. So the first apart - common + 1 of each, in one order, meet;
+    # and after the first shingle that meets, enough must be left in both to reach the overlap that their sizes ask for.
     t = f"({100 - percent}D / {100 + percent})"
     largest = f"(n * 100D / {percent})"  # of a set similar to one of n shingles
     around = around.withColumns(
@@ -153,13 +154,14 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
     def first(common: str, name: str) -> DataFrame:
         own = [F.col(c).alias(f"{c}_{name}") for c in ("n", "apart", "linked")]
-        begin = F.explode(F.expr(f"slice(concat(added, removed), 1, int(apart - {common} + 1))")).alias("shingle")
+        begin = F.posexplode(F.expr(f"slice(concat(added, removed), 1, int(apart - {common} + 1))")).alias(f"at_{name}", "shingle")
         return around.where(f"{common} <= apart").select("pivot", F.col("doc_id").alias(name), *own, begin)
 
     near = first("common_near", "u").join(first("common_far", "v"), ["pivot", "shingle"])
     near = near.where(
         f"""not (linked_u and linked_v) and (apart_u < apart_v or apart_u = apart_v and u < v)
-        and apart_v - apart_u <= {t} * (n_u + n_v) + 1e-6"""
+        and apart_v - apart_u <= {t} * (n_u + n_v) + 1e-6
+        and least(apart_u - at_u, apart_v - at_v) >= (apart_u + apart_v - {t} * (n_u + n_v)) / 2 - 1e-6"""
     )
     near = near.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     indirect = (

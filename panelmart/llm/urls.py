@@ -28,6 +28,8 @@ _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _TRACKING = r"(?i)(^|&)(utm_[^=&]*|fbclid|gclid|ref|source)=[^&]*"
 _CANONICAL = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 _REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
+_CONTENT = r"(?is)<(article|main)\b[^>]*>(.*?)</\1>"
+MIRROR_CHARS = 300
 
 
 def host_of(url: F.Column) -> F.Column:
@@ -40,11 +42,12 @@ def path_of(url: F.Column) -> F.Column:
 
 
 def address_key(url: F.Column) -> F.Column:
-    """A fingerprint that is equal for spellings of one address: scheme, www., mobile host, tracking parameters, fragment and
-    closing slash do not count. Null where the url has no host."""
+    """A fingerprint that is equal for spellings of one address: scheme, www., mobile host, tracking parameters, fragment,
+    closing slash and .html do not count. Null where the url has no host."""
     host = F.regexp_replace(host_of(url), r"^(www|m|mobile|amp)\.(?=[^.]+\.)", "")
+    path = F.regexp_replace(path_of(url), r"(/+|/index\.html?|\.html?)$", "")
     query = F.regexp_replace(F.regexp_replace(F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1), _TRACKING, ""), "^&", "")
-    return F.when(host != "", F.xxhash64(host, F.regexp_replace(path_of(url), "/+$", ""), query))
+    return F.when(host != "", F.xxhash64(host, path, query))
 
 
 def _absolute(url: F.Column, link: F.Column) -> F.Column:
@@ -59,11 +62,20 @@ def _absolute(url: F.Column, link: F.Column) -> F.Column:
 
 
 def alias_edges(pages: DataFrame) -> DataFrame:
-    """Edges (u, v) between address keys: each page (url, html) with its canonical link and its refresh target."""
+    """Edges (u, v) between address keys: each page (url, html) with its canonical link and its refresh target.
+
+    A page without a canonical link is taken as a mirror of all that have the same main content, if that is long enough to tell:
+    the content's own key stands for their common canonical address.
+    """
     canonical = F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
     links = pages.select("url", F.explode(F.array(canonical, refresh)).alias("link")).where("link != ''")
-    return links.select(address_key(F.col("url")).alias("u"), address_key(_absolute(F.col("url"), F.col("link"))).alias("v")).dropna()
+    named = links.select(address_key(F.col("url")).alias("u"), address_key(_absolute(F.col("url"), F.col("link"))).alias("v"))
+    content = F.regexp_extract("html", _CONTENT, 2)
+    mirrors = pages.where((canonical == "") & (F.length(content) >= MIRROR_CHARS)).select(
+        address_key(F.col("url")).alias("u"), F.xxhash64(F.lit("content"), content).alias("v")
+    )
+    return named.union(mirrors).dropna()
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, redirects: DataFrame | None = None) -> DataFrame:
