@@ -81,11 +81,14 @@ class Words:
         begins = np.cumsum([0] + [len(e) + 1 for e in encoded])
         self.bounds = np.searchsorted(self.starts, begins)  # text i has words bounds[i]:bounds[i + 1]
 
-    def windows(self, size: int) -> np.ndarray:
-        """Fingerprints of `size` consecutive words, by first word; those that cross into another text are meaningless."""
+    def windows(self, size: int, salt: int = 0) -> np.ndarray:
+        """Fingerprints of `size` consecutive words, by first word; those that cross into another text are meaningless.
+
+        Another `salt` gives independent fingerprints.
+        """
         n = max(0, len(self.hashes) - size + 1)
         first = np.arange(n)
-        return _ranges(self.hashes, first, first + size)
+        return _ranges(mix(self.hashes + np.uint64(salt)) if salt else self.hashes, first, first + size)
 
     def sequence(self, i: int) -> int:
         """A fingerprint of all words of text i."""
