@@ -47,19 +47,18 @@ def normalized_events(state_events: DataFrame) -> DataFrame:
     )
 
 
-def _event_intervals(events: DataFrame, horizon) -> DataFrame:
+def _event_intervals(events: DataFrame, last_bucket) -> DataFrame:
     """Intervals [event_date, next event_date) per statefips, expanded to the month buckets they cover.
 
     On one date the event with the greatest (recorded_at, event_id) wins. The
-    last interval of a key is closed at `horizon` (the latest observation date).
+    last interval of a key is open and reaches `last_bucket`, which stands for all months after the last event.
     """
     per_day = events.groupBy("statefips", "event_date").agg(
         F.max(F.struct("recorded_at", "event_id", "event")).alias("e")
     )
     w = Window.partitionBy("statefips").orderBy("event_date")
     iv = per_day.select("statefips", "event_date", "e", F.lead("event_date").over(w).alias("next_date"))
-    last_day = F.coalesce(F.date_sub("next_date", 1), horizon)
-    lo, hi = month_index("event_date"), month_index(last_day)
+    lo, hi = month_index("event_date"), F.coalesce(month_index(F.date_sub("next_date", 1)), last_bucket)
     buckets = F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
     return iv.select(
         "statefips",
@@ -77,10 +76,10 @@ def latest_event_asof(facts: DataFrame, events: DataFrame, key: str = "stateFips
     (key, month bucket) plus the interval condition, so each fact row meets only
     the few intervals of its own month; the row count of `facts` is kept.
     """
-    horizon = facts.select(F.max("date")).scalar()
-    state_iv = _event_intervals(events.where(F.col("statefips").isNotNull()), horizon)
-    nat_iv = _event_intervals(events.where(F.col("statefips").isNull()), horizon)
-    f = facts.withColumn("_bucket", month_index("date"))
+    last_bucket = events.select(F.max(month_index("event_date")) + 1).scalar()
+    state_iv = _event_intervals(events.where(F.col("statefips").isNotNull()), last_bucket)
+    nat_iv = _event_intervals(events.where(F.col("statefips").isNull()), last_bucket)
+    f = facts.withColumn("_bucket", F.least(month_index("date"), last_bucket))
 
     def in_interval(iv):
         return (F.col("date") >= iv["event_date"]) & (iv["next_date"].isNull() | (F.col("date") < iv["next_date"]))

@@ -72,72 +72,50 @@ def previous_in_order(
     )
 
 
-def max_before(df: DataFrame, keys: list[str], order: str, value: str, hot_rows: int = 1_000_000) -> DataFrame:
+def _sliced(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """`df` cut into slices along (keys, order), pinned so that every consumer sees the same ones."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = df.repartitionByRange(parts, *[F.col(k) for k in keys], *order)
+    return cut.withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+
+def _with_slice_totals(rows: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
+    """`rows` joined to the one row of `totals` for their keys and slice; NULL keys match each other."""
+    names = [*keys, "_slice"]
+    totals = totals.withColumnsRenamed({c: f"_t{c}" for c in names})
+    match = F.lit(True)
+    for c in names:
+        match = match & F.col(c).eqNullSafe(F.col(f"_t{c}"))
+    return rows.join(totals, match).drop(*[f"_t{c}" for c in names])
+
+
+def max_before(df: DataFrame, keys: list[str], order: str, value: str) -> DataFrame:
     """`df` with `max_before`: the greatest `value` among rows of the same key with a strictly smaller `order`.
 
-    Rows are first reduced to one per (key, order) value. Keys with at most
-    `hot_rows` of those use one running window each; larger keys are cut into
-    range-partitioned slices (pinned with `checkpoint`), each slice takes a
-    running maximum of its own rows, and the maximum over all earlier slices
-    comes from a small per-slice table.
+    Rows are first reduced to one per (key, order) value and cut into slices. Each slice takes a running maximum of its
+    own rows; the maximum over all earlier slices comes from a table with one row per key and slice.
     """
-    per = df.groupBy(*keys, order).agg(F.max(value).alias("_v"))
-    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    hot = per.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys)
-    if hot.isEmpty():
-        scanned = per.select(*keys, order, F.max("_v").over(before).alias("max_before"))
-    else:
-        marked = per.join(hot.withColumn("_hot", F.lit(True)), keys, "left")
-        cold = marked.where(F.col("_hot").isNull()).select(*keys, order, F.max("_v").over(before).alias("max_before"))
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sliced = (
-            marked.where(F.col("_hot"))
-            .select(*keys, order, "_v")
-            .repartitionByRange(parts, *[F.col(k) for k in keys], F.col(order))
-            .withColumn("_slice", F.spark_partition_id())
-            .checkpoint()
-        )
-        inner = Window.partitionBy(*keys, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        within = sliced.select(*keys, order, "_slice", F.max("_v").over(inner).alias("_in"))
-        earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        slice_max = sliced.groupBy(*keys, "_slice").agg(F.max("_v").alias("_sm")).select(
-            *keys, "_slice", F.max("_sm").over(earlier).alias("_prior")
-        )
-        warm = within.join(slice_max, [*keys, "_slice"]).select(
-            *keys, order, F.greatest("_in", "_prior").alias("max_before")
-        )
-        scanned = cold.unionByName(warm)
+    per = _sliced(df.groupBy(*keys, order).agg(F.max(value).alias("_v")), keys, [F.col(order)])
+    inner = Window.partitionBy(*keys, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = per.select(*keys, order, "_slice", F.max("_v").over(inner).alias("_in"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = per.groupBy(*keys, "_slice").agg(F.max("_v").alias("_sm")).select(*keys, "_slice", F.max("_sm").over(earlier).alias("_prior"))
+    scanned = _with_slice_totals(within, totals, keys).select(*keys, order, F.greatest("_in", "_prior").alias("max_before"))
     return df.join(scanned, [*keys, order], "left")
 
 
-def rank_in_order(df: DataFrame, keys: list[str], order: list[Column], hot_rows: int = 1_000_000) -> DataFrame:
+def rank_in_order(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """`df` with `_rank` (1-based position in `order` within the key) and `_count` (rows of the key).
 
-    Keys with at most `hot_rows` rows use one window each; larger keys are cut
-    into range-partitioned slices (pinned with `checkpoint`), ranked within each
-    slice, and offset by the rows of the key's earlier slices.
+    Rows are ranked within slices and offset by the rows of the key's earlier slices.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_count"))
-    hot = counts.where(F.col("_count") > hot_rows).select(*keys)
-    whole = Window.partitionBy(*keys).orderBy(*order)
-    if hot.isEmpty():
-        return df.select("*", F.row_number().over(whole).alias("_rank"), F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_count"))
-    marked = df.join(hot.withColumn("_hot", F.lit(True)), keys, "left")
-    cold = marked.where(F.col("_hot").isNull()).drop("_hot")
-    cold = cold.select("*", F.row_number().over(whole).alias("_rank"), F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_count"))
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (
-        marked.where(F.col("_hot")).drop("_hot")
-        .repartitionByRange(parts, *[F.col(k) for k in keys], *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint()
-    )
+    sliced = _sliced(df, keys, order)
     local = sliced.select("*", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order)).alias("_local"))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_sn")).select(
-        *keys, "_slice", F.coalesce(F.sum("_sn").over(earlier), F.lit(0)).alias("_offset")
-    )
-    warm = local.join(offsets, [*keys, "_slice"]).join(counts, keys).select(
-        *df.columns, (F.col("_local") + F.col("_offset")).alias("_rank"), "_count"
+    totals = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_sn")).select(
+        *keys,
+        "_slice",
+        F.coalesce(F.sum("_sn").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_sn").over(Window.partitionBy(*keys)).alias("_count"),
     )
-    return cold.unionByName(warm)
+    return _with_slice_totals(local, totals, keys).select(*df.columns, (F.col("_local") + F.col("_offset")).alias("_rank"), "_count")

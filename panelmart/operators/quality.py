@@ -31,13 +31,13 @@ def file_reconciliation(state_daily: DataFrame, panel_files: DataFrame) -> DataF
     return j.select("file_id", "declared_rows", "landed_rows", status.alias("status"))
 
 
-def redelivered_files(panel_files: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+def redelivered_files(panel_files: DataFrame) -> DataFrame:
     """Files whose exact name occurs more than once, ranked by arrival then file_id.
 
     A name delivered very many times is ranked over range slices, not in one task.
     """
     files = panel_files.select("file_id", "file_name", "received_at")
-    ranked = rank_in_order(files, ["file_name"], [F.col("received_at").asc(), F.col("file_id").asc()], hot_rows)
+    ranked = rank_in_order(files, ["file_name"], [F.col("received_at").asc(), F.col("file_id").asc()])
     return ranked.where(F.col("_count") > 1).select(
         "file_id",
         "file_name",
@@ -47,7 +47,7 @@ def redelivered_files(panel_files: DataFrame, hot_rows: int = 1_000_000) -> Data
     )
 
 
-def late_file_report(panel_files: DataFrame, slow_hours: float = 72.0, hot_rows: int = 1_000_000) -> DataFrame:
+def late_file_report(panel_files: DataFrame, slow_hours: float = 72.0) -> DataFrame:
     """Files received long after publication, or after a newer overlapping vintage had arrived.
 
     Superseded is decided per covered day: each file is expanded to the days of
@@ -74,7 +74,7 @@ def late_file_report(panel_files: DataFrame, slow_hours: float = 72.0, hot_rows:
     )
     # The newest publication among strictly earlier arrivals covering the same day;
     # a day covered by very many files is split over many tasks.
-    earlier = max_before(days, ["_scope", "_all", "_day"], "_rec", "_pub", hot_rows)
+    earlier = max_before(days, ["_scope", "_all", "_day"], "_rec", "_pub")
     flagged = earlier.groupBy("file_id").agg(F.max((F.col("max_before") > F.col("_pub")).cast("int")).alias("_sup"))
     delay = F.timestamp_diff("MICROSECOND", F.col("published_at"), F.col("received_at")) / F.lit(3_600_000_000.0)
     out = panel_files.select("file_id", delay.alias("delay_hours")).join(flagged, "file_id", "left").select(

@@ -27,6 +27,7 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, probs: dict[
         .sortWithinPartitions(*groups, "_v")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_rid", F.monotonically_increasing_id())
+        .checkpoint()  # both consumers below must see the same partition and row ids
     )
     # Rows of a group are contiguous inside a partition, so the row id minus the
     # group's first id in that partition is the local rank.

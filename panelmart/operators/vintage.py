@@ -8,7 +8,9 @@ merge is a max over a struct, so it is partially aggregated before the shuffle
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.functions import fraction_to_percent
@@ -38,28 +40,31 @@ def vintage_candidates(state_daily: DataFrame, panel_files: DataFrame) -> DataFr
     return rows.join(files, "file_id", "left")
 
 
-def latest_vintage(candidates: DataFrame) -> DataFrame:
-    """Per (statefips, date), the newest vintage's eight measures, its file_id and published_at."""
-    winner = F.max(F.struct(*[F.col(c) for c in VINTAGE_ORDER], *[F.col(m) for m in MEASURE_COLUMNS]))
+def latest_vintage(candidates: DataFrame, measures: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
+    """Per (statefips, date), the newest vintage's `measures`, its file_id and published_at.
+
+    Only the named measures are read and shuffled: name those that the caller needs.
+    """
+    winner = F.max(F.struct(*[F.col(c) for c in VINTAGE_ORDER], *[F.col(m) for m in measures]))
     return (
         candidates.groupBy("statefips", "date")
         .agg(winner.alias("w"))
         .select(
             "statefips",
             "date",
-            *[F.col(f"w.{m}").alias(m) for m in MEASURE_COLUMNS],
+            *[F.col(f"w.{m}").alias(m) for m in measures],
             F.col("w.file_id").alias("file_id"),
             F.col("w.published_at").alias("published_at"),
         )
     )
 
 
-def current_national(latest: DataFrame) -> DataFrame:
-    """The National fact of the current panel: one row per state and date, percentages."""
+def current_national(latest: DataFrame, names: Sequence[str] = tuple(INCOME_MEASURES)) -> DataFrame:
+    """The National fact of the current panel, or its measures in `names`: one row per state and date, percentages."""
     return latest.select(
         F.col("statefips").alias("stateFips"),
         "date",
-        *[fraction_to_percent(src).alias(name) for name, src in INCOME_MEASURES.items()],
+        *[fraction_to_percent(INCOME_MEASURES[name]).alias(name) for name in names],
     )
 
 
@@ -72,25 +77,14 @@ def current_sector(latest: DataFrame) -> DataFrame:
     )
 
 
-def _versions_by_window(candidates: DataFrame) -> DataFrame:
-    key = ["statefips", "date"]
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in VINTAGE_ORDER])
-    changed = F.row_number().over(w) == 1
-    for m in MEASURE_COLUMNS:
-        changed = changed | ~F.col(m).eqNullSafe(F.lag(m).over(w))
-    starts = candidates.withColumn("_new", changed).where("_new")
-    return starts.select(
-        "statefips",
-        "date",
-        "file_id",
-        F.col("published_at").alias("valid_from"),
-        F.lead("published_at").over(w).alias("valid_to"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
-        *MEASURE_COLUMNS,
-    )
-
+def revision_history(candidates: DataFrame) -> DataFrame:
+    """Validity intervals of published values per (statefips, date).
 
-def _versions_by_slices(candidates: DataFrame) -> DataFrame:
+    A candidate starts a new version when it is the first or any measure differs
+    from the previous candidate in vintage order (NULL equals NULL, NaN equals NaN).
+    Candidates per key grow with the number of deliveries, so they are compared
+    over range-partitioned slices: no task holds more than its share of them.
+    """
     key = ["statefips", "date"]
     asc = [F.col(c).asc_nulls_first() for c in VINTAGE_ORDER]
     prev = previous_in_order(candidates, key, asc, list(MEASURE_COLUMNS))
@@ -112,28 +106,6 @@ def _versions_by_slices(candidates: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(candidates: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
-    """Validity intervals of published values per (statefips, date).
-
-    A candidate starts a new version when it is the first or any measure differs
-    from the previous candidate in vintage order (NULL equals NULL, NaN equals NaN).
-
-    Candidates per key grow with the number of deliveries, so keys are first
-    counted (a partially aggregated pass). Keys with at most `hot_rows`
-    candidates are ordered by one window each; hotter keys are cut into
-    range-partitioned slices joined by a boundary table, so no task holds more
-    than its share of them. With no hot key the second path is not planned.
-    """
-    key = ["statefips", "date"]
-    hot = candidates.groupBy(*key).count().where(F.col("count") > hot_rows).select(*key)
-    if hot.isEmpty():
-        return _versions_by_window(candidates)
-    marked = candidates.join(hot.withColumn("_hot", F.lit(True)), key, "left")
-    cold = _versions_by_window(marked.where(F.col("_hot").isNull()).drop("_hot"))
-    warm = _versions_by_slices(marked.where(F.col("_hot")).drop("_hot"))
-    return cold.unionByName(warm)
-
-
 def revision_stats(candidates: DataFrame) -> DataFrame:
     """Per (statefips, date): distinct files, first and newest emp_combined, and the revision."""
     order = [F.col(c) for c in VINTAGE_ORDER]

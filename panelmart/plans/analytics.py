@@ -15,7 +15,7 @@ from panelmart.operators import correlation, crossstate, earnings, events, joins
 from panelmart.sources import read_earnings, read_panel_files, read_state_daily, read_state_events
 from panelmart.operators.quantiles import rank_bounded_percentiles
 from panelmart.sources.states import resolve_state, state_dimension
-from panelmart.spec import INCOME_MEASURES, SECTOR_MEASURES
+from panelmart.spec import INCOME_BANDS, INCOME_MEASURES, MEASURE_COLUMNS, SECTOR_MEASURES
 
 INCOME = list(INCOME_MEASURES)
 SECTOR = list(SECTOR_MEASURES)
@@ -69,19 +69,19 @@ def vintage_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintage.vintage_candidates(read_state_daily(spark, data_dir), read_panel_files(spark, data_dir))
 
 
-def latest_vintage_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest vintage per (statefips, date) with its file and publication time."""
-    return vintage.latest_vintage(vintage_candidates(spark, data_dir))
+def latest_vintage_panel(spark: SparkSession, data_dir: str, measures=MEASURE_COLUMNS) -> DataFrame:
+    """Newest vintage per (statefips, date) with its file and publication time; only `measures` are read."""
+    return vintage.latest_vintage(vintage_candidates(spark, data_dir), measures)
 
 
-def current_national(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The National fact of the current panel: newest values per state and date, as percentages."""
-    return vintage.current_national(latest_vintage_panel(spark, data_dir))
+def current_national(spark: SparkSession, data_dir: str, names=tuple(INCOME_MEASURES)) -> DataFrame:
+    """The National fact of the current panel: newest values per state and date, as percentages; only those in `names` are read."""
+    return vintage.current_national(latest_vintage_panel(spark, data_dir, [INCOME_MEASURES[n] for n in names]), names)
 
 
 def current_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Sector fact of the current panel: newest industry values per state and date, as percentages."""
-    return vintage.current_sector(latest_vintage_panel(spark, data_dir))
+    return vintage.current_sector(latest_vintage_panel(spark, data_dir, list(SECTOR_MEASURES.values())))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current income bands as one row per state, date and band."""
-    return series.income_series_long(current_national(spark, data_dir))
+    return series.income_series_long(current_national(spark, data_dir, INCOME_BANDS))
 
 
 def sector_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,21 +115,19 @@ def state_series(spark: SparkSession, data_dir: str, state="Virginia") -> DataFr
 def timeline_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current observation with the latest state or national event on or before its date."""
     ev = joins.normalized_events(read_state_events(spark, data_dir))
-    return joins.timeline_context(current_national(spark, data_dir), ev)
+    return joins.timeline_context(current_national(spark, data_dir, ()), ev)
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str, state="Virginia") -> DataFrame:
     """One state's income bands as long series with name, quarter and the latest event."""
     fips = resolve_state(state)
-    national = current_national(spark, data_dir).where(F.col("stateFips") == F.lit(fips))
+    national = current_national(spark, data_dir, INCOME_BANDS).where(F.col("stateFips") == F.lit(fips))
     ev = joins.normalized_events(read_state_events(spark, data_dir))
-    context = joins.latest_event_asof(national.select("stateFips", "date"), ev).select("stateFips", "date", "event")
-    long = series.income_series_long(national)
+    # the event is attached to the wide row, so that the panel is read once
+    long = joins.latest_event_asof(national, ev).unpivot(["stateFips", "date", "event"], list(INCOME_BANDS), "series", "pct")
     dim = F.broadcast(state_dimension(spark).select("stateFips", "state"))
     return (
-        long.join(dim, "stateFips", "left")
-        .join(context, ["stateFips", "date"], "left")
-        .select("stateFips", "state", "date", F.quarter("date").alias("quarter"), "series", "pct", "event")
+        long.join(dim, "stateFips", "left").select("stateFips", "state", "date", F.quarter("date").alias("quarter"), "series", "pct", "event")
     )
 
 
@@ -170,7 +168,7 @@ def top_hardest_hit_states(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 def income_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """High minus low income change per state and day, in percentage points."""
-    return crossstate.income_gap(current_national(spark, data_dir))
+    return crossstate.income_gap(current_national(spark, data_dir, ("lowIncome", "highIncome")))
 
 
 def band_spread_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +234,7 @@ def quarterly_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall change rolled up by year, quarter and state with subtotals and a grand total."""
-    return crossstate.period_rollup(current_national(spark, data_dir))
+    return crossstate.period_rollup(current_national(spark, data_dir, ("combinedEmployment",)))
 
 
 def cross_state_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,18 +249,18 @@ def state_vs_national_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_rank_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """States ranked per day by low-income change, best first."""
-    return crossstate.state_rank_by_date(current_national(spark, data_dir))
+    return crossstate.state_rank_by_date(current_national(spark, data_dir, ("lowIncome",)))
 
 
 def quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean low-income change per state and year, one column per quarter."""
-    return crossstate.quarter_pivot(current_national(spark, data_dir))
+    return crossstate.quarter_pivot(current_national(spark, data_dir, ("lowIncome",)))
 
 
 def sector_income_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both facts are projections of the same current-panel row: no join is needed.
     """Per state: correlation of low-income with leisure and hospitality employment."""
-    latest = latest_vintage_panel(spark, data_dir)
+    latest = latest_vintage_panel(spark, data_dir, ("emp_combined_inclow", "emp_combined_ss70"))
     both = latest.select(
         F.col("statefips").alias("stateFips"),
         "date",
@@ -279,7 +277,7 @@ def band_recovery_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair of states: correlation of overall employment over common days."""
-    return correlation.state_pair_correlation(current_national(spark, data_dir))
+    return correlation.state_pair_correlation(current_national(spark, data_dir, ("combinedEmployment",)))
 
 
 def approx_band_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -290,11 +288,14 @@ def approx_band_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
     return rank_bounded_percentiles(pts, ["year", "quarter", "series"], "pct", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, accuracy)
 
 
-def approx_distinct_days(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct observation days per (file_id, statefips), a mergeable sketch per group."""
+def approx_distinct_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct observation days per (file_id, statefips).
+
+    A group has at most a few hundred days, so that an exact count needs less memory than a sketch.
+    """
     rows = read_state_daily(spark, data_dir).select("file_id", "statefips", model.panel_date().alias("date"))
     rows = rows.where(F.col("statefips").isNotNull() & F.col("date").isNotNull())
-    return rows.groupBy("file_id", "statefips").agg(F.approx_count_distinct("date", rsd).alias("approx_days"))
+    return rows.distinct().groupBy("file_id", "statefips").agg(F.count("*").alias("approx_days"))
 
 
 # -- events ----------------------------------------------------------------------------------------------

@@ -81,10 +81,12 @@ def publish_star(
     need = [t for t in todo if t not in staged]
     if need:
         cached = panel.persist(StorageLevel.MEMORY_AND_DISK)
-        tables = build_star(spark, cached)
-        for t in need:
-            sinks.stage(tables[t], paths[t])
-        cached.unpersist()
+        try:
+            tables = build_star(spark, cached)
+            for t in need:
+                sinks.stage(tables[t], paths[t], replace=resume)
+        finally:
+            cached.unpersist()
     for t in todo:
         sinks.register(spark, names[t], paths[t])
     return _counts(spark, names)

@@ -9,7 +9,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
@@ -35,6 +36,16 @@ def new_database(spark: SparkSession, prefix: str = "panelmart") -> str:
     return name
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at `path`, or no rows where nothing was written yet; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when Spark finds data (or a marker) at `path`."""
     try:

@@ -22,9 +22,12 @@ def write_create_only(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.save(path)
 
 
-def stage(df: DataFrame, path: str) -> None:
-    """Write a table in full to its own staging folder (replacing an earlier partial attempt there)."""
-    df.write.mode("overwrite").format("parquet").save(path)
+def stage(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a table in full to its own staging folder.
+
+    An existing folder may hold another database's live table, so it is refused; a resumed load may `replace` its own partial attempt.
+    """
+    df.write.mode("overwrite" if replace else "errorifexists").format("parquet").save(path)
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from panelmart.operators import model, vintage
 from panelmart.operators.crossstate import in_state_dimension
-from panelmart.session import new_run_dir
+from panelmart.session import new_run_dir, read_or_empty
 from panelmart.sources import read_panel_files
 from panelmart.spec import MEASURE_COLUMNS, NATIONAL
 
@@ -35,16 +35,20 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 LANDED_COLUMNS = LANDED_SCHEMA.fieldNames()
+FILES_PER_TRIGGER = 1000
 
+def read_landed_stream(
+    spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_TRIGGER, glob: str = "state_daily*.parquet"
+) -> DataFrame:
+    """Landed panel files in `landing_dir` as a stream, with `_landed`: the landing time as an event time.
 
-
-def read_landed_stream(spark: SparkSession, landing_dir: str, glob: str = "state_daily*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    """Landed panel files in `landing_dir` as a stream, with `_landed`: the landing time as an event time."""
+    `glob` may match single files and folders of part files alike. A micro-batch takes up to `files_per_trigger` files.
+    """
     stream = (
         spark.readStream.schema(LANDED_SCHEMA)
-        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
+        .parquet(f"{landing_dir.rstrip('/')}/{glob}")
     )
     # Zone-less landing time read as UTC: watermarks need an instant, and this keeps it zone-independent.
     return stream.withColumn("_landed", F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("loaded_at"))))
@@ -64,19 +68,19 @@ def _dirs(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return (work_dir or new_run_dir(spark, name)).rstrip("/")
 
 
-def stream_panel_ingest(spark: SparkSession, landing_dir: str, work_dir: str | None = None, wait: str = "1 day") -> DataFrame:
+def stream_panel_ingest(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER, wait: str = "1 day") -> DataFrame:
     """Ingest landed records into an append-only National fact, once per record across restarts."""
     base = _dirs(spark, "stream-ingest", work_dir)
-    rows = dedup_landed(read_landed_stream(spark, landing_dir), wait)
+    rows = dedup_landed(read_landed_stream(spark, landing_dir, files_per_trigger), wait)
     fact = rows.select("row_id", *model.fact_columns(NATIONAL))
     _run(fact.writeStream.format("parquet").option("path", f"{base}/national"), f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/national")
 
 
-def stream_dedup_rows(spark: SparkSession, landing_dir: str, work_dir: str | None = None, wait: str = "1 day") -> DataFrame:
+def stream_dedup_rows(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER, wait: str = "1 day") -> DataFrame:
     """Landed records with repeats dropped within a bounded wait; all 16 columns."""
     base = _dirs(spark, "stream-dedup", work_dir)
-    rows = dedup_landed(read_landed_stream(spark, landing_dir), wait).select(*LANDED_COLUMNS)
+    rows = dedup_landed(read_landed_stream(spark, landing_dir, files_per_trigger), wait).select(*LANDED_COLUMNS)
     _run(rows.writeStream.format("parquet").option("path", f"{base}/records"), f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/records")
 
@@ -94,10 +98,10 @@ def quarantine_reason():
     )
 
 
-def stream_quarantine(spark: SparkSession, landing_dir: str, work_dir: str | None = None, wait: str = "1 day") -> DataFrame:
+def stream_quarantine(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER, wait: str = "1 day") -> DataFrame:
     """Route good records to the fact and bad ones, with a reason, to a quarantine; row_id and reason."""
     base = _dirs(spark, "stream-quarantine", work_dir)
-    rows = dedup_landed(read_landed_stream(spark, landing_dir), wait).withColumn("reason", quarantine_reason())
+    rows = dedup_landed(read_landed_stream(spark, landing_dir, files_per_trigger), wait).withColumn("reason", quarantine_reason())
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("reason").isNull()).select("row_id", *model.fact_columns(NATIONAL)).write.mode(
@@ -114,11 +118,11 @@ def stream_quarantine(spark: SparkSession, landing_dir: str, work_dir: str | Non
 
 
 def stream_threshold_alerts(
-    spark: SparkSession, landing_dir: str, threshold: float = -0.30, work_dir: str | None = None, wait: str = "1 day"
+    spark: SparkSession, landing_dir: str, threshold: float = -0.30, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER, wait: str = "1 day"
 ) -> DataFrame:
     """One alert per state: the earliest day its low-income value fell below `threshold`, and how many records did."""
     base = _dirs(spark, "stream-alerts", work_dir)
-    rows = dedup_landed(read_landed_stream(spark, landing_dir), wait).select(
+    rows = dedup_landed(read_landed_stream(spark, landing_dir, files_per_trigger), wait).select(
         "statefips", model.panel_date().alias("date"), "emp_combined_inclow"
     )
     hits = rows.where(
@@ -134,17 +138,15 @@ def stream_threshold_alerts(
         ).parquet(f"{base}/partial/batch={batch_id}")
 
     _run(hits.writeStream.foreachBatch(fold), f"{base}/_checkpoint")
-    try:
-        part = spark.read.parquet(f"{base}/partial")
-    except Exception:
-        return spark.createDataFrame([], "statefips int, alert_date date, records long")
+    schema = "statefips int, alert_date date, records long"
+    part = read_or_empty(spark, f"{base}/partial", T.StructType.fromDDL(schema))
     return part.groupBy("statefips").agg(F.min("alert_date").alias("alert_date"), F.sum("records").alias("records"))
 
 
-def stream_file_progress(spark: SparkSession, landing_dir: str, work_dir: str | None = None, wait: str = "1 day") -> DataFrame:
+def stream_file_progress(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER, wait: str = "1 day") -> DataFrame:
     """Per delivered file: distinct records, distinct real days and first landing time so far."""
     base = _dirs(spark, "stream-progress", work_dir)
-    rows = dedup_landed(read_landed_stream(spark, landing_dir), wait).select(
+    rows = dedup_landed(read_landed_stream(spark, landing_dir, files_per_trigger), wait).select(
         "file_id", model.panel_date().alias("date"), "loaded_at"
     )
 
@@ -163,14 +165,14 @@ def stream_file_progress(spark: SparkSession, landing_dir: str, work_dir: str |
 
 
 def stream_windowed_arrivals(
-    spark: SparkSession, landing_dir: str, work_dir: str | None = None, lateness: str = "2 hours", window: str = "1 hour"
+    spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER, lateness: str = "2 hours", window: str = "1 hour"
 ) -> DataFrame:
     """Records per hour of landing time; records later than the watermark are dropped.
 
     Append mode: an hour is written once the watermark has passed its end.
     """
     base = _dirs(spark, "stream-arrivals", work_dir)
-    rows = read_landed_stream(spark, landing_dir).withWatermark("_landed", lateness)
+    rows = read_landed_stream(spark, landing_dir, files_per_trigger).withWatermark("_landed", lateness)
     counts = rows.groupBy(F.window("_landed", window).alias("w")).agg(F.count("*").alias("records")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records"
     )
@@ -178,46 +180,43 @@ def stream_windowed_arrivals(
     return spark.read.parquet(f"{base}/arrivals")
 
 
-def stream_latest_value(spark: SparkSession, landing_dir: str, files_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
+def stream_latest_value(spark: SparkSession, landing_dir: str, files_dir: str | None = None, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Newest-vintage values per (statefips, date), kept as streaming state and upserted into a table.
 
     The aggregation state holds the winner per key; each micro-batch emits the
-    keys it changed (update mode), which are merged into the month partitions
-    they touch of the target table (dynamic partition overwrite). The merge keeps
-    the newest vintage, so a replayed batch rewrites the same values.
+    keys it changed (update mode), which are merged with the newest committed
+    version of the target into the next one. The table holds at most a row per state
+    and day, so each version is whole; a stop leaves the version before it as it was, and a
+    replayed batch writes its own version again.
     """
     base = _dirs(spark, "stream-latest", work_dir)
     target = f"{base}/current"
     files = read_panel_files(spark, files_dir or landing_dir).select("file_id", "published_at", "received_at")
-    rows = read_landed_stream(spark, landing_dir).select(
+    rows = read_landed_stream(spark, landing_dir, files_per_trigger).select(
         "file_id", "line_no", "statefips", model.panel_date().alias("date"), *MEASURE_COLUMNS
     ).where(F.col("statefips").isNotNull() & F.col("date").isNotNull())
     cand = rows.join(files, "file_id", "left")
     order = [F.col(c) for c in vintage.VINTAGE_ORDER]
     state = cand.groupBy("statefips", "date").agg(F.max(F.struct(*order, *[F.col(m) for m in MEASURE_COLUMNS])).alias("w"))
-    flat = state.select(
-        "statefips", "date", *[F.col(f"w.{c}").alias(c) for c in (*MEASURE_COLUMNS, *vintage.VINTAGE_ORDER)]
-    ).withColumn("period", F.year("date") * 100 + F.month("date"))
-    cols = flat.columns
+    columns = ["statefips", "date", *MEASURE_COLUMNS, *vintage.VINTAGE_ORDER]
+    flat = state.select("statefips", "date", *[F.col(f"w.{c}").alias(c) for c in columns[2:]])
+
+    def newest(session: SparkSession, before: int | None = None) -> int | None:
+        """Number of the newest committed version, of those below `before`."""
+        marks = read_or_empty(session, f"{base}/versions", T.StructType([T.StructField("version", T.LongType())]))
+        return (marks if before is None else marks.where(F.col("version") < before)).agg(F.max("version")).first()[0]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sess = batch.sparkSession
-        # At most one row per calendar month of the panel's span: a bounded broadcast.
-        touched = batch.select("period").distinct()
-        try:
-            old = sess.read.parquet(target).join(F.broadcast(touched), "period", "left_semi").select(*cols)
-        except Exception:
-            old = sess.createDataFrame([], batch.schema).select(*cols)
+        session, rows = batch.sparkSession, batch.select(*columns)
+        last = newest(session, batch_id)
+        if last is not None:
+            rows = rows.unionByName(session.read.parquet(f"{target}/version-{last}").select(*columns))
         winner = F.max(F.struct(*[F.col(c) for c in vintage.VINTAGE_ORDER], *[F.col(m) for m in MEASURE_COLUMNS]))
-        merged = (
-            old.unionByName(batch.select(*cols))
-            .groupBy("statefips", "date", "period")
-            .agg(winner.alias("w"))
-            .select("statefips", "date", *[F.col(f"w.{c}").alias(c) for c in (*MEASURE_COLUMNS, *vintage.VINTAGE_ORDER)], "period")
-        )
-        # Materialize before overwriting the partitions it was read from.
-        merged = merged.checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(target)
+        merged = rows.groupBy("statefips", "date").agg(winner.alias("w"))
+        merged = merged.select("statefips", "date", *[F.col(f"w.{c}").alias(c) for c in columns[2:]])
+        merged.write.mode("overwrite").parquet(f"{target}/version-{batch_id}")
+        mark = session.range(1).select(F.lit(batch_id).cast("long").alias("version"))
+        mark.coalesce(1).write.mode("overwrite").parquet(f"{base}/versions/batch={batch_id}")
 
     _run(flat.writeStream.outputMode("update").foreachBatch(upsert), f"{base}/_checkpoint")
-    return spark.read.parquet(target).select(*vintage.LATEST_COLUMNS)
+    return spark.read.parquet(f"{target}/version-{newest(spark)}").select(*vintage.LATEST_COLUMNS)

@@ -142,20 +142,19 @@ def test_previous_in_order_across_slices(spark):
         assert [back[(key, r[2])] for r in mine] == [True] * (len(mine) - 1) + [False]
 
 
-def test_max_before_matches_brute_force_on_both_paths(spark):
+def test_max_before_matches_brute_force(spark):
     from panelmart.operators.ordered import max_before
 
     rng = random.Random(5)
     rows = [(rng.choice([1, 1, 1, 2]), rng.randrange(0, 60), float(rng.randrange(0, 1000)), i) for i in range(400)]
     df = spark.createDataFrame(rows, "k int, t int, v double, id int")
-    for hot_rows in (1_000_000, 10):
-        got = {r.id: r.max_before for r in max_before(df, ["k"], "t", "v", hot_rows).collect()}
-        for k, t, _, i in rows:
-            earlier = [v for k2, t2, v, _ in rows if k2 == k and t2 < t]
-            assert got[i] == (max(earlier) if earlier else None)
+    got = {r.id: r.max_before for r in max_before(df, ["k"], "t", "v").collect()}
+    for k, t, _, i in rows:
+        earlier = [v for k2, t2, v, _ in rows if k2 == k and t2 < t]
+        assert got[i] == (max(earlier) if earlier else None)
 
 
-def test_rank_in_order_both_paths(spark):
+def test_rank_in_order(spark):
     from pyspark.sql import functions as F
 
     from panelmart.operators.ordered import rank_in_order
@@ -163,9 +162,8 @@ def test_rank_in_order_both_paths(spark):
     rng = random.Random(9)
     rows = [(rng.choice(["a", "a", "a", "b", None]), rng.randrange(0, 50), i) for i in range(300)]
     df = spark.createDataFrame(rows, "k string, t int, id int")
-    for hot_rows in (1_000_000, 5):
-        got = {r.id: (r._rank, r._count) for r in rank_in_order(df, ["k"], [F.col("t"), F.col("id")], hot_rows).collect()}
-        for key in ("a", "b", None):
-            mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
-            for pos, r in enumerate(mine, start=1):
-                assert got[r[2]] == (pos, len(mine))
+    got = {r.id: (r._rank, r._count) for r in rank_in_order(df, ["k"], [F.col("t"), F.col("id")]).collect()}
+    for key in ("a", "b", None):
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        for pos, r in enumerate(mine, start=1):
+            assert got[r[2]] == (pos, len(mine))

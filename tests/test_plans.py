@@ -1,5 +1,7 @@
 """Physical plans have the shape the jobs are designed for."""
 
+import re
+
 import pytest
 
 from panelmart.plans import analytics
@@ -46,3 +48,29 @@ def test_unknown_state_is_an_error(spark, small):
     with pytest.raises(ValueError):
         analytics.state_series(spark, small, "Atlantis")
     assert analytics.state_series(spark, small, " va ").count() == analytics.state_series(spark, small, 51).count()
+
+
+@pytest.mark.parametrize(
+    "job, measures",
+    [
+        (analytics.income_gap, {"emp_combined_inclow", "emp_combined_inchigh"}),
+        (analytics.state_rank_by_date, {"emp_combined_inclow"}),
+        (analytics.timeline_context, set()),
+        (analytics.dashboard_extract, {"emp_combined_inclow", "emp_combined_incmiddle", "emp_combined_inchigh"}),
+    ],
+)
+def test_current_panel_reads_the_table_once_and_only_needed_measures(spark, small, job, measures):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    scans = [line for line in _plan(job(spark, small)).split("\n") if "FileScan" in line and "state_daily" in line]
+    assert len(scans) == 1
+    read = scans[0][scans[0].index("ReadSchema") :]
+    assert set(re.findall(r"emp_combined\w*", read)) == measures
+
+
+def test_exact_percentiles_do_not_need_exchange_reuse(spark, small):
+    want = {tuple(r) for r in analytics.earnings_percentiles(spark, small).collect()}
+    spark.conf.set("spark.sql.exchange.reuse", False)
+    try:
+        assert {tuple(r) for r in analytics.earnings_percentiles(spark, small).collect()} == want
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

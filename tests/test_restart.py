@@ -115,9 +115,7 @@ def test_partitioned_write_reads_back_all_rows(spark, odd):
     )
 
 
-@pytest.mark.parametrize("hot_rows", [0, 2])
-def test_revision_history_hot_key_path(spark, odd, hot_rows):
-    """All keys (0) or the keys with more than two candidates (2) take the sliced path."""
+def test_revision_history_over_slices(spark, odd):
     from panelmart.operators import vintage
     from panelmart.plans import reference_sql
     from tests.compare import assert_same_rows, duck
@@ -125,7 +123,7 @@ def test_revision_history_hot_key_path(spark, odd, hot_rows):
     cand = vintage.vintage_candidates(
         spark.read.parquet(f"{odd}/state_daily.parquet"), spark.read.parquet(f"{odd}/panel_files.parquet")
     )
-    assert_same_rows(vintage.revision_history(cand, hot_rows), duck(odd, reference_sql.REVISION_HISTORY_SQL))
+    assert_same_rows(vintage.revision_history(cand), duck(odd, reference_sql.REVISION_HISTORY_SQL))
 
 
 def test_late_file_report_sliced_path(spark, odd):
@@ -135,7 +133,7 @@ def test_late_file_report_sliced_path(spark, odd):
     from tests.compare import assert_same_rows, duck
 
     files = spark.read.parquet(f"{odd}/panel_files.parquet")
-    assert_same_rows(quality.late_file_report(files, hot_rows=0), duck(odd, reference_sql.LATE_FILE_REPORT_SQL))
+    assert_same_rows(quality.late_file_report(files), duck(odd, reference_sql.LATE_FILE_REPORT_SQL))
 
 
 def test_loaders_take_files_missing_from_the_manifest(spark, small, scratch):
@@ -158,11 +156,37 @@ def test_loaders_take_files_missing_from_the_manifest(spark, small, scratch):
     assert _same(current, analytics.latest_vintage_panel(spark, data))
 
 
-@pytest.mark.parametrize("hot_rows", [0, 1_000_000])
-def test_redelivered_files_both_paths(spark, odd, hot_rows):
+def test_redelivered_files_over_slices(spark, odd):
     from panelmart.operators import quality
     from panelmart.plans import reference_sql
     from tests.compare import assert_same_rows, duck
 
     files = spark.read.parquet(f"{odd}/panel_files.parquet")
-    assert_same_rows(quality.redelivered_files(files, hot_rows), duck(odd, reference_sql.REDELIVERED_FILES_SQL))
+    assert_same_rows(quality.redelivered_files(files), duck(odd, reference_sql.REDELIVERED_FILES_SQL))
+
+
+def test_a_reused_staging_folder_is_refused(spark, small, scratch):
+    """The live tables of one database stay as they are when another load names their folder."""
+    from panelmart.session import new_database
+
+    first, second = new_database(spark), new_database(spark)
+    publish.star_schema_load(spark, small, first, f"{scratch}/stage")
+    before = spark.table(f"`{first}`.`National`").count()
+    with pytest.raises(Exception, match="(?i)already exists"):
+        publish.star_schema_load(spark, small, second, f"{scratch}/stage")
+    assert spark.table(f"`{first}`.`National`").count() == before
+
+
+def test_a_run_stopped_before_its_commit_is_redone(spark, small, scratch, monkeypatch):
+    from panelmart.plans.ledger import FileLedger
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FileLedger, "_commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            ingest.incremental_file_load(spark, small, scratch)
+    loaded = ingest.incremental_file_load(spark, small, scratch)
+    assert loaded.count() == analytics.landing_dedup(spark, small).count()
+    assert ingest.incremental_file_load(spark, small, scratch).count() == loaded.count()

@@ -1,5 +1,6 @@
 """Streaming jobs restart from their checkpoint without losing or repeating records."""
 
+import functools
 import glob
 import math
 import os
@@ -47,8 +48,14 @@ def test_windowed_arrivals_count_every_record_once(spark, small, scratch):
     out = streams.stream_windowed_arrivals(spark, small, scratch)
     total = out.agg({"records": "sum"}).collect()[0][0]
     landed = spark.read.parquet(f"{small}/state_daily.parquet").count()
-    # Windows still open when the stream stops are not emitted in append mode.
+    # Windows still open when the stream stops are not emitted in append mode; all others hold every record of their hour.
     assert 0 < total <= landed
+    hours = spark.read.parquet(f"{small}/state_daily.parquet").groupBy(F.date_trunc("hour", "loaded_at").alias("h")).count()
+    want = {str(r.h): r["count"] for r in hours.collect()}
+    got = {str(r.h): r.records for r in out.select(F.col("window_start").cast("timestamp_ntz").alias("h"), "records").collect()}
+    assert got == {h: n for h, n in want.items() if h in got}
+    last = max(want)
+    assert set(want) - set(got) <= {h for h in want if h[:10] == last[:10]}
     assert out.where("window_end <= window_start").count() == 0
 
 
@@ -76,3 +83,42 @@ def test_ingest_picks_up_new_files_across_runs(spark, odd, scratch):
     assert counts == sorted(counts) and counts[0] < counts[-1] == distinct
     final = streams.stream_panel_ingest(spark, landing, work)
     assert final.count() == distinct and final.select("row_id").distinct().count() == distinct
+
+
+def _landings(spark, odd, scratch):
+    """The same records as one file, as a folder of part files, and as several landed files."""
+    landed = spark.read.parquet(f"{odd}/state_daily.parquet")
+    folder = f"{scratch}/folder"
+    landed.repartition(3).write.parquet(f"{folder}/state_daily.parquet")
+    several = f"{scratch}/several"
+    os.makedirs(several)
+    for i, part in enumerate(sorted(glob.glob(f"{folder}/state_daily.parquet/*.parquet"))):
+        shutil.copy(part, f"{several}/state_daily_{i}.parquet")
+    return {"file": odd, "folder": folder, "several": several}
+
+
+def test_streams_read_files_and_folders_alike(spark, odd, scratch):
+    jobs = {
+        "ingest": streams.stream_panel_ingest,
+        "dedup": streams.stream_dedup_rows,
+        "quarantine": streams.stream_quarantine,
+        "alerts": streams.stream_threshold_alerts,
+        "progress": streams.stream_file_progress,
+        "arrivals": streams.stream_windowed_arrivals,
+        "latest": functools.partial(streams.stream_latest_value, files_dir=odd),
+    }
+    places = _landings(spark, odd, scratch)
+    for name, job in jobs.items():
+        got = {place: _rows(job(spark, path, work_dir=f"{scratch}/{name}-{place}")) for place, path in places.items()}
+        assert got["file"] and got["file"] == got["folder"] == got["several"], name
+
+
+def test_latest_value_survives_a_stop_while_it_writes(spark, odd, scratch):
+    """A version that was written in part and never committed is not read."""
+    want = _rows(streams.stream_latest_value(spark, odd, odd, scratch))
+    newest = max(glob.glob(f"{scratch}/current/version-*"))
+    half = f"{scratch}/current/version-999"
+    os.makedirs(half)
+    part = glob.glob(f"{newest}/*.parquet")[0]
+    shutil.copy(part, f"{half}/part-0.parquet")
+    assert _rows(streams.stream_latest_value(spark, odd, odd, scratch)) == want
