@@ -2,8 +2,9 @@
 
 A window of 50 words is removed where a document with a smaller id holds it too. Comparing all windows would shuffle several times the
 corpus, so each window is first represented by an anchor: the smallest fingerprint among its 10-word runs. Neighbouring windows
-mostly share their anchor, and equal windows always do. Only windows whose anchor occurs in two documents or more are compared,
-by 96-bit fingerprints of all their words.
+mostly share their anchor, and equal windows always do. Neighbours with one anchor form a stretch. A stretch that an earlier document
+holds as a whole is settled at once. Of the others, those whose anchor occurs in two documents or more are compared window by window, by 96-bit
+fingerprints of all their words.
 """
 
 from __future__ import annotations
@@ -35,18 +36,23 @@ def _window_anchors(texts: list[str | None]) -> Iterator[tuple[int, Words, int,
                 yield part.start + i, words, a, own.min(axis=1).view(np.int64)
 
 
-def _anchors(kind: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(kind: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Runs of windows with one anchor: first window, number of windows, anchor, and a fingerprint of all words."""
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
-            for i, _, _, own in _window_anchors(batch.column("text").to_pylist()):
-                found.append(np.unique(own))
-                rows.append(np.full(len(found[-1]), i))
-            if rows:
-                ids = batch.column("doc_id").cast(kind).take(pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(found))], names=["doc_id", "anchor"])
+            found: list[tuple] = []
+            for i, words, first, own in _window_anchors(batch.column("text").to_pylist()):
+                at = np.concatenate(([0], np.flatnonzero(own[1:] != own[:-1]) + 1))
+                end = np.concatenate((at[1:], [len(own)]))
+                whole = words.spans(first + at, first + end - 1 + WINDOW_WORDS).view(np.int64)
+                found.append((np.full(len(at), i), at.astype(np.int32), (end - at).astype(np.int32), own[at], whole))
+            if found:
+                rows, *columns = map(np.concatenate, zip(*found, strict=True))
+                ids = batch.column("doc_id").cast(kind).take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "at", "n", "anchor", "whole"])
 
-    return anchors
+    return stretches
 
 
 def _windows(kind: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -67,14 +73,14 @@ def _cut(kind: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept = [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts"), strict=True):
+            for text, gone in zip(batch.column("text"), batch.column("gone"), strict=True):
                 words = (text.as_py() or "").encode("utf-8", "replace").split()
                 counts.append(len(words))
-                if starts.is_valid:
-                    change = np.zeros(len(words) + WINDOW_WORDS + 1, dtype=np.int64)
-                    at = starts.values.to_numpy(zero_copy_only=False)
+                if gone.is_valid:
+                    change = np.zeros(len(words) + 1, dtype=np.int64)
+                    at, n = (column.to_numpy(zero_copy_only=False) for column in gone.values.flatten())
                     np.add.at(change, at, 1)
-                    np.add.at(change, at + WINDOW_WORDS, -1)
+                    np.add.at(change, at + n - 1 + WINDOW_WORDS, -1)
                     words = [words[k] for k in np.flatnonzero(np.cumsum(change)[: len(words)] == 0)]
                 removed.append(counts[-1] - len(words))
                 kept.append(b" ".join(words).decode("utf-8"))
@@ -95,15 +101,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     arrow, name = to_arrow_type(kind), kind.simpleString()
     texts = docs.select("doc_id", "text")
     named = texts.where("doc_id is not null")
-    anchors = named.mapInArrow(_anchors(arrow), f"doc_id {name}, anchor long").checkpoint()
-    repeated = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    shared = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = named.join(shared, "doc_id").mapInArrow(_windows(arrow), f"doc_id {name}, at int, h1 long, h2 int").checkpoint()
+    stretches = named.mapInArrow(_stretches(arrow), f"doc_id {name}, at int, n int, anchor long, whole long").checkpoint()
+    repeated = stretches.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
+    first = stretches.groupBy("anchor", "whole").agg(F.min("doc_id").alias("first"))
+    marked = stretches.join(repeated, "anchor").join(first, ["anchor", "whole"]).checkpoint()
+    settled = marked.where("doc_id > first").select("doc_id", "at", "n")
+
+    shared = marked.where("doc_id = first").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    windows = named.join(shared, "doc_id").mapInArrow(_windows(arrow), f"doc_id {name}, at int, h1 long, h2 int")
     first = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = windows.join(first, ["h1", "h2"]).where("doc_id > first")
-    starts = later.groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
+    later = windows.join(first, ["h1", "h2"]).where("doc_id > first").select("doc_id", "at", F.lit(1).alias("n"))
+    gone = settled.union(later).groupBy("doc_id").agg(F.collect_set(F.struct("at", "n")).alias("gone")).checkpoint()
     result = f"doc_id {name}, n_words long, n_removed long, text string"
-    return texts.join(starts, "doc_id", "left").mapInArrow(_cut(arrow), result)
+    return texts.join(gone, "doc_id", "left").mapInArrow(_cut(arrow), result)
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

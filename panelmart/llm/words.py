@@ -90,6 +90,10 @@ class Words:
         first = np.arange(n)
         return _ranges(mix(self.hashes + np.uint64(salt)) if salt else self.hashes, first, first + size)
 
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Fingerprints of words start:end."""
+        return _ranges(self.hashes, starts, ends)
+
     def sequence(self, i: int) -> int:
         """A fingerprint of all words of text i."""
         a, b = self.bounds[i], self.bounds[i + 1]
