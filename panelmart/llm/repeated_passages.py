@@ -3,7 +3,7 @@
 A window of 50 words is removed where a document with a smaller id holds it too. Comparing all windows would shuffle several times the
 corpus, so each window is first represented by an anchor: the smallest fingerprint among its 10-word runs. Neighbouring windows
 mostly share their anchor, and equal windows always do. Neighbours with one anchor form a stretch. A stretch that an earlier document
-holds as a whole is settled at once. Of the others, those whose anchor occurs in two documents or more are compared window by window, by 96-bit
+holds as a whole is settled at once. Only where one anchor has stretches of different words are the first holders compared window by window, by 96-bit
 fingerprints of all their words.
 """
 
@@ -102,12 +102,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     named = texts.where("doc_id is not null")
     stretches = named.mapInArrow(_stretches(arrow), f"doc_id {name}, at int, n int, anchor long, whole long").checkpoint()
-    repeated = stretches.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
+    held = [f("doc_id").alias(f"doc_{end}") for end, f in (("first", F.min), ("last", F.max))]
+    differs = (F.min("whole") < F.max("whole")).alias("differs")
+    repeated = stretches.groupBy("anchor").agg(*held, differs).where("doc_first < doc_last").select("anchor", "differs")
     first = stretches.groupBy("anchor", "whole").agg(F.min("doc_id").alias("first"))
     marked = stretches.join(repeated, "anchor").join(first, ["anchor", "whole"]).checkpoint()
     settled = marked.where("doc_id > first").select("doc_id", "at", "n")
 
-    shared = marked.where("doc_id = first").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    shared = marked.where("doc_id = first and differs").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     windows = named.join(shared, "doc_id").mapInArrow(_windows(arrow), f"doc_id {name}, at int, h1 long, h2 int")
     first = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = windows.join(first, ["h1", "h2"]).where("doc_id > first").select("doc_id", "at", F.lit(1).alias("n"))

@@ -9,6 +9,7 @@ texts at once: one pass over the bytes, whatever the length of the window.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -57,14 +58,24 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[:n], _inverses[:n]
 
 
-def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A fingerprint of each values[start:end] that does not depend on where the range lies."""
-    powers, inverses = _tables(len(values) + 1)
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Sums of the values before each place, each value times the power of its place."""
+    powers, _ = _tables(len(values) + 1)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * powers[: len(values)], out=sums[1:])
+    return sums
+
+
+def _between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A fingerprint of the values from each start to its end that does not depend on where the range lies."""
+    _, inverses = _tables(len(sums))
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return _between(_sums(values), starts, ends)
+
+
 class Words:
     """The words of several texts: their fingerprints, and where each text's words begin."""
 
@@ -91,8 +102,12 @@ class Words:
         return _ranges(mix(self.hashes + np.uint64(salt)) if salt else self.hashes, first, first + size)
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Fingerprints of words start:end."""
-        return _ranges(self.hashes, starts, ends)
+        """Fingerprints of words start:end, for any number of calls at the cost of one pass."""
+        return _between(self._word_sums, starts, ends)
+
+    @cached_property
+    def _word_sums(self) -> np.ndarray:
+        return _sums(self.hashes)
 
     def sequence(self, i: int) -> int:
         """A fingerprint of all words of text i."""
