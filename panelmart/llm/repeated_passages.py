@@ -58,6 +58,7 @@ def _stretches(kind: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 def _windows(kind: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("anchors").is_valid())
             shared, ids, hashed = batch.column("anchors"), batch.column("doc_id").cast(kind), None
             for i, words, first, own in _window_anchors(batch.column("text").to_pylist()):
                 if hashed is None or hashed[0] is not words:
@@ -110,10 +111,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     settled = marked.where("doc_id > first").select("doc_id", "at", "n")
 
     shared = marked.where("doc_id = first and differs").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = named.join(shared, "doc_id").mapInArrow(_windows(arrow), f"doc_id {name}, at int, h1 long, h2 int")
+    # a left join of all texts, as below, so that Spark shuffles them once for both
+    windows = texts.join(shared, "doc_id", "left").mapInArrow(_windows(arrow), f"doc_id {name}, at int, h1 long, h2 int")
     first = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = windows.join(first, ["h1", "h2"]).where("doc_id > first").select("doc_id", "at", F.lit(1).alias("n"))
-    gone = settled.union(later).groupBy("doc_id").agg(F.collect_set(F.struct("at", "n")).alias("gone")).checkpoint()
+    gone = settled.union(later).groupBy("doc_id").agg(F.collect_set(F.struct("at", "n")).alias("gone"))
     result = f"doc_id {name}, n_words long, n_removed long, text string"
     return texts.join(gone, "doc_id", "left").mapInArrow(_cut(arrow), result)
 
