@@ -88,19 +88,28 @@ def late_file_report(panel_files: DataFrame, slow_hours: float = 72.0) -> DataFr
 
 def panel_quality_report(state_daily: DataFrame) -> DataFrame:
     """Per landed file, over distinct records: bad dates, bad states, NULL, NaN and out-of-range measures."""
-    rows = landing_dedup(state_daily)
-    nulls = sum((F.col(m).isNull().cast("long") for m in MEASURE_COLUMNS), F.lit(0))
-    nans = sum((F.coalesce(F.isnan(m), F.lit(False)).cast("long") for m in MEASURE_COLUMNS), F.lit(0))
+    nulls = sum((F.col(m).isNull().cast("int") for m in MEASURE_COLUMNS), F.lit(0))
+    nans = sum((F.coalesce(F.isnan(m), F.lit(False)).cast("int") for m in MEASURE_COLUMNS), F.lit(0))
     oor = sum(
-        (F.coalesce(~F.isnan(m) & (F.abs(m) > 1), F.lit(False)).cast("long") for m in MEASURE_COLUMNS), F.lit(0)
+        (F.coalesce(~F.isnan(m) & (F.abs(m) > 1), F.lit(False)).cast("int") for m in MEASURE_COLUMNS), F.lit(0)
     )
-    return rows.groupBy("file_id").agg(
+    # Copies of a record are identical, so each is judged first and only the verdicts are shuffled.
+    judged = state_daily.select(
+        "row_id",
+        "file_id",
+        panel_date().isNull().alias("_date"),
+        (F.col("statefips").isNull() | ~in_state_dimension("statefips")).alias("_state"),
+        nulls.alias("_nulls"),
+        nans.alias("_nans"),
+        oor.alias("_oor"),
+    )
+    return landing_dedup(judged).groupBy("file_id").agg(
         F.count("*").alias("rows"),
-        F.count_if(panel_date().isNull()).alias("bad_date"),
-        F.count_if(F.col("statefips").isNull() | ~in_state_dimension("statefips")).alias("bad_state"),
-        F.sum(nulls).alias("null_measures"),
-        F.sum(nans).alias("nan_measures"),
-        F.sum(oor).alias("out_of_range"),
+        F.count_if("_date").alias("bad_date"),
+        F.count_if("_state").alias("bad_state"),
+        F.sum("_nulls").alias("null_measures"),
+        F.sum("_nans").alias("nan_measures"),
+        F.sum("_oor").alias("out_of_range"),
     )
 
 

@@ -386,10 +386,10 @@ def unknown_state_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- recovery models ---------------------------------------------------------------------------------------
 
 
-def changepoint_detection(spark: SparkSession, data_dir: str, window_days: int = 14, min_score: float = 6.0) -> DataFrame:
-    """Days where a state's income-band or industry series shifts to a new level."""
+def changepoint_detection(spark: SparkSession, data_dir: str, window_days: int = 28, min_score: float = 6.0) -> DataFrame:
+    """Days where a state's income-band or industry series shifts to a new level or trend."""
     both = income_series_long(spark, data_dir).unionByName(sector_series_long(spark, data_dir))
-    return modeling.level_shifts(both, window_days, min_score)
+    return modeling.change_points(both, window_days, min_score)
 
 
 def recovery_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,7 +403,7 @@ def recovery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     long = modeling.plausible_points(income_series_long(spark, data_dir))
     summary = series.recovery_summary(long)
     fits = modeling.recovery_curve_fit(long, summary)
-    return modeling.recovery_forecast(fits, summary, series.recovery_date(long, summary))
+    return modeling.recovery_forecast(fits, summary, modeling.lasting_recovery(long, summary))
 
 
 def state_trajectory_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
