@@ -5,8 +5,8 @@ checkpoint folder and stops when the available files are processed
 (`availableNow`), so rerunning on the same checkpoint resumes where it stopped.
 Sinks are exactly-once: the Parquet file sink's commit log, or foreachBatch
 writes keyed by the micro-batch id (a replayed batch overwrites its own output).
-Repeated landings are detected within a bounded event-time wait (watermark on
-the landing time), so the state kept for them is bounded.
+Repeated landings are found by comparing each micro-batch with the records that
+earlier ones wrote, so files may land in any order and no streaming state is kept for them.
 """
 
 from __future__ import annotations
@@ -54,9 +54,21 @@ def read_landed_stream(
     return stream.withColumn("_landed", F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("loaded_at"))))
 
 
-def dedup_landed(stream: DataFrame, wait: str = "1 day") -> DataFrame:
-    """Drop repeated landings of a record (same row_id) that arrive within `wait` of the first."""
-    return stream.withWatermark("_landed", wait).dropDuplicatesWithinWatermark(["row_id"])
+def new_records(batch: DataFrame, batch_id: int, *tables: str) -> DataFrame:
+    """One row per row_id of `batch`, without those that micro-batches before `batch_id` wrote to `tables`.
+
+    Of the tables, only ids in the batch's own range are read. A replayed batch finds what it found at first.
+    """
+    rows = batch.dropDuplicates(["row_id"])
+    if batch_id == 0:
+        return rows
+    low, high = batch.agg(F.min("row_id"), F.max("row_id")).first()
+    near = F.col("row_id").isNull() if low is None else F.col("row_id").isNull() | F.col("row_id").between(low, high)
+    schema = T.StructType([LANDED_SCHEMA["row_id"], T.StructField("batch", T.LongType())])
+    for table in tables:
+        written = read_or_empty(batch.sparkSession, table, schema).where((F.col("batch") < batch_id) & near)
+        rows = rows.join(written.select(F.col("row_id").alias("written_id")), F.col("row_id").eqNullSafe(F.col("written_id")), "left_anti")
+    return rows
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -68,21 +80,28 @@ def _dirs(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return (work_dir or new_run_dir(spark, name)).rstrip("/")
 
 
-def stream_panel_ingest(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER, wait: str = "1 day") -> DataFrame:
+def stream_panel_ingest(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Ingest landed records into an append-only National fact, once per record across restarts."""
     base = _dirs(spark, "stream-ingest", work_dir)
-    rows = dedup_landed(read_landed_stream(spark, landing_dir, files_per_trigger), wait)
-    fact = rows.select("row_id", *model.fact_columns(NATIONAL))
-    _run(fact.writeStream.format("parquet").option("path", f"{base}/national"), f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/national")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        fact = new_records(batch, batch_id, f"{base}/national").select("row_id", *model.fact_columns(NATIONAL))
+        fact.write.mode("overwrite").parquet(f"{base}/national/batch={batch_id}")
+
+    _run(read_landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(append), f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/national").drop("batch")
 
 
-def stream_dedup_rows(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER, wait: str = "1 day") -> DataFrame:
-    """Landed records with repeats dropped within a bounded wait; all 16 columns."""
+def stream_dedup_rows(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Landed records with repeats dropped, however late they come; all 16 columns."""
     base = _dirs(spark, "stream-dedup", work_dir)
-    rows = dedup_landed(read_landed_stream(spark, landing_dir, files_per_trigger), wait).select(*LANDED_COLUMNS)
-    _run(rows.writeStream.format("parquet").option("path", f"{base}/records"), f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/records")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = new_records(batch, batch_id, f"{base}/records").select(*LANDED_COLUMNS)
+        rows.write.mode("overwrite").parquet(f"{base}/records/batch={batch_id}")
+
+    _run(read_landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(append), f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/records").drop("batch")
 
 
 def quarantine_reason():
@@ -98,18 +117,17 @@ def quarantine_reason():
     )
 
 
-def stream_quarantine(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER, wait: str = "1 day") -> DataFrame:
+def stream_quarantine(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Route good records to the fact and bad ones, with a reason, to a quarantine; row_id and reason."""
     base = _dirs(spark, "stream-quarantine", work_dir)
-    rows = dedup_landed(read_landed_stream(spark, landing_dir, files_per_trigger), wait).withColumn("reason", quarantine_reason())
+    rows = read_landed_stream(spark, landing_dir, files_per_trigger).withColumn("reason", quarantine_reason())
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("reason").isNull()).select("row_id", *model.fact_columns(NATIONAL)).write.mode(
-            "overwrite"
-        ).parquet(f"{base}/fact/batch={batch_id}")
-        batch.where(F.col("reason").isNotNull()).select(*LANDED_COLUMNS, "reason").write.mode("overwrite").parquet(
-            f"{base}/quarantine/batch={batch_id}"
-        )
+        # copies of a record are identical, so each table has only its own to look for
+        good = new_records(batch.where(F.col("reason").isNull()), batch_id, f"{base}/fact")
+        good.select("row_id", *model.fact_columns(NATIONAL)).write.mode("overwrite").parquet(f"{base}/fact/batch={batch_id}")
+        bad = new_records(batch.where(F.col("reason").isNotNull()), batch_id, f"{base}/quarantine")
+        bad.select(*LANDED_COLUMNS, "reason").write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch_id}")
 
     _run(rows.writeStream.foreachBatch(route), f"{base}/_checkpoint")
     good = spark.read.parquet(f"{base}/fact").select("row_id", F.lit(None).cast("string").alias("reason"))
@@ -118,12 +136,12 @@ def stream_quarantine(spark: SparkSession, landing_dir: str, work_dir: str | Non
 
 
 def stream_threshold_alerts(
-    spark: SparkSession, landing_dir: str, threshold: float = -0.30, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER, wait: str = "1 day"
+    spark: SparkSession, landing_dir: str, threshold: float = -0.30, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """One alert per state: the earliest day its low-income value fell below `threshold`, and how many records did."""
     base = _dirs(spark, "stream-alerts", work_dir)
-    rows = dedup_landed(read_landed_stream(spark, landing_dir, files_per_trigger), wait).select(
-        "statefips", model.panel_date().alias("date"), "emp_combined_inclow"
+    rows = read_landed_stream(spark, landing_dir, files_per_trigger).select(
+        "row_id", "statefips", model.panel_date().alias("date"), "emp_combined_inclow"
     )
     hits = rows.where(
         F.col("statefips").isNotNull()
@@ -132,35 +150,30 @@ def stream_threshold_alerts(
         & (F.col("emp_combined_inclow") < F.lit(threshold).cast("float"))
     )
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("statefips").agg(F.min("date").alias("alert_date"), F.count("*").alias("records")).write.mode(
-            "overwrite"
-        ).parquet(f"{base}/partial/batch={batch_id}")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = new_records(batch, batch_id, f"{base}/hits").select("row_id", "statefips", "date")
+        rows.write.mode("overwrite").parquet(f"{base}/hits/batch={batch_id}")
 
-    _run(hits.writeStream.foreachBatch(fold), f"{base}/_checkpoint")
-    schema = "statefips int, alert_date date, records long"
-    part = read_or_empty(spark, f"{base}/partial", T.StructType.fromDDL(schema))
-    return part.groupBy("statefips").agg(F.min("alert_date").alias("alert_date"), F.sum("records").alias("records"))
+    _run(hits.writeStream.foreachBatch(append), f"{base}/_checkpoint")
+    found = read_or_empty(spark, f"{base}/hits", T.StructType.fromDDL("statefips int, date date"))
+    return found.groupBy("statefips").agg(F.min("date").alias("alert_date"), F.count("*").alias("records"))
 
 
-def stream_file_progress(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER, wait: str = "1 day") -> DataFrame:
+def stream_file_progress(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Per delivered file: distinct records, distinct real days and first landing time so far."""
     base = _dirs(spark, "stream-progress", work_dir)
-    rows = dedup_landed(read_landed_stream(spark, landing_dir, files_per_trigger), wait).select(
-        "file_id", model.panel_date().alias("date"), "loaded_at"
+    rows = read_landed_stream(spark, landing_dir, files_per_trigger).select(
+        "row_id", "file_id", model.panel_date().alias("date"), "loaded_at"
     )
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("file_id", "date").agg(F.count("*").alias("records"), F.min("loaded_at").alias("first_loaded")).write.mode(
-            "overwrite"
-        ).parquet(f"{base}/partial/batch={batch_id}")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new_records(batch, batch_id, f"{base}/records").write.mode("overwrite").parquet(f"{base}/records/batch={batch_id}")
 
-    _run(rows.writeStream.foreachBatch(fold), f"{base}/_checkpoint")
-    part = spark.read.parquet(f"{base}/partial")
-    return part.groupBy("file_id").agg(
-        F.sum("records").alias("records"),
+    _run(rows.writeStream.foreachBatch(append), f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/records").groupBy("file_id").agg(
+        F.count("*").alias("records"),
         F.count_distinct("date").alias("days"),
-        F.min("first_loaded").alias("first_loaded"),
+        F.min("loaded_at").alias("first_loaded"),
     )
 
 

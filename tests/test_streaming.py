@@ -113,6 +113,30 @@ def test_streams_read_files_and_folders_alike(spark, odd, scratch):
         assert got["file"] and got["file"] == got["folder"] == got["several"], name
 
 
+def test_small_batches_in_any_order_lose_and_repeat_nothing(spark, odd, scratch):
+    """Parts arrive one a batch, neither in order of landing time nor of id, and copies of a record in different parts."""
+    landed = spark.read.parquet(f"{odd}/state_daily.parquet")
+    # the newest landings come first, then the others dealt out at random, then some that were there before
+    newest = landed.agg(F.max("loaded_at")).first()[0]
+    shuffled = f"{scratch}/shuffled/state_daily.parquet"
+    landed.where(F.col("loaded_at") == F.lit(newest)).coalesce(1).write.parquet(shuffled)
+    landed.repartition(3, F.rand(5)).write.mode("append").parquet(shuffled)
+    landed.where("row_id % 7 = 0").coalesce(1).write.mode("append").parquet(shuffled)
+    jobs = {
+        "ingest": streams.stream_panel_ingest,
+        "dedup": streams.stream_dedup_rows,
+        "quarantine": streams.stream_quarantine,
+        "alerts": streams.stream_threshold_alerts,
+        "progress": streams.stream_file_progress,
+    }
+    for name, job in jobs.items():
+        want = _rows(job(spark, odd, work_dir=f"{scratch}/{name}-whole"))
+        got = _rows(job(spark, f"{scratch}/shuffled", work_dir=f"{scratch}/{name}-parts", files_per_trigger=1))
+        assert got == want, name
+    distinct = landed.select("row_id").distinct().count()
+    assert spark.read.parquet(f"{scratch}/ingest-parts/national").count() == distinct
+
+
 def test_latest_value_survives_a_stop_while_it_writes(spark, odd, scratch):
     """A version that was written in part and never committed is not read."""
     want = _rows(streams.stream_latest_value(spark, odd, odd, scratch))
