@@ -61,8 +61,8 @@ RULES = (
     ("all-rights-reserved", "restricted", ("rights-reserved",)),
 )
 
-#: A text without any of these words holds no known sentence.
-HINTS = ("licen", "permission", "permitted", "redistribution", "rights reserved")
+#: A text without any of these words holds no licence. Each is one word, as blanks and line ends vary.
+HINTS = ("licen", "permission", "permitted", "redistribution", "reserved")
 
 _CLEAN = r"trim(regexp_replace(lower(p), '[^\\p{L}\\p{N}]+', ' '))"
 _SENTENCE_END = r"[.:;!?)]+[\"\']*(?=\\s|$)"

@@ -34,3 +34,12 @@ def test_recognises_licences(spark):
     got = {r.doc_id: r.licenses for r in scan_licenses(docs).collect()}
     assert got == {1: ["Apache-2.0"], 2: ["MIT"], 3: [], 4: ["CC-BY-NC-4.0", "all-rights-reserved"], 5: [], 6: [], 7: [], 8: ["MIT"]}
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def licenses_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return [r.licenses for r in sorted(scan_licenses(docs).collect(), key=lambda r: r.doc_id)]
+
+
+def test_blanks_and_line_ends_within_a_notice(spark):
+    assert licenses_of(spark, ["All rights\nreserved.", "Some text. All  rights  reserved.", "All rights"]) == [["all-rights-reserved"]] * 2 + [[]]
