@@ -29,9 +29,8 @@ SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "gpl3-short": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "mpl-notice": "this source code form is subject to the terms of the mozilla public license v",
+    "mpl2-copy": "if a copy of the mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0",
     "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
     "cc-by-short": "licensed under cc by 4 0",
     "cc-by-sa-short": "licensed under cc by sa 4 0",
@@ -51,9 +50,7 @@ RULES = (
     ("BSD-3-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("GPL-3.0", "copyleft", ("gpl3-short",)),
-    ("GPL-3.0", "copyleft", ("gpl-free",)),
-    ("GPL-2.0", "copyleft", ("gpl2-free",)),
-    ("MPL-2.0", "copyleft", ("mpl-notice",)),
+    ("MPL-2.0", "copyleft", ("mpl-notice", "mpl2-copy")),
     ("CC-BY-4.0", "permissive", ("cc-by",)),
     ("CC-BY-4.0", "permissive", ("cc-by-short",)),
     ("CC-BY-SA-4.0", "copyleft", ("cc-by-sa-short",)),
@@ -61,10 +58,22 @@ RULES = (
     ("all-rights-reserved", "restricted", ("rights-reserved",)),
 )
 
+#: Licences whose notice has the words of the GNU General Public License's: name, start of the identifiers, title and version.
+GNU_NOTICES = (
+    ("GPL-2.0", "gpl", "general public license", "2"),
+    ("GPL-3.0", "gpl", "general public license", "3"),
+)
+for _name, _start, _title, _version in GNU_NOTICES:
+    # a sentence ends before the version where a semicolon stands there, and after 'at your option)'
+    _terms = f"you can redistribute it and or modify it under the terms of the gnu {_title} as published by the free software foundation"
+    _either = f"either version {_version} of the license or at your option"
+    SENTENCES |= {f"{_start}-terms": _terms, f"version-{_version}": _either, f"{_start}-terms-{_version}": f"{_terms} {_either}"}
+    RULES += ((_name, "copyleft", (f"{_start}-terms", f"version-{_version}")), (_name, "copyleft", (f"{_start}-terms-{_version}",)))
+
 #: A text without any of these words holds no licence. Each is one word, as blanks and line ends vary.
 HINTS = ("licen", "permission", "permitted", "redistribution", "reserved")
 
-_CLEAN = r"trim(regexp_replace(lower(p), '[^\\p{L}\\p{N}]+', ' '))"
+_CLEAN = r"replace(trim(regexp_replace(lower(p), '[^\\p{L}\\p{N}]+', ' ')), 'https ', 'http ')"
 _SENTENCE_END = r"[.:;!?)]+[\"\']*(?=\\s|$)"
 
 

@@ -43,3 +43,24 @@ def licenses_of(spark, texts):
 
 def test_blanks_and_line_ends_within_a_notice(spark):
     assert licenses_of(spark, ["All rights\nreserved.", "Some text. All  rights  reserved.", "All rights"]) == [["all-rights-reserved"]] * 2 + [[]]
+
+
+GPL3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+GPL2 = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+"""
+MPL2 = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+
+
+def test_notices_with_punctuation_inside(spark):
+    texts = [GPL3, GPL2, MPL2, MPL2.replace("https", "http"), GPL3.replace("version 3", "version 2"), GPL2.replace("version 2", "version 3")]
+    assert licenses_of(spark, texts) == [["GPL-3.0"], ["GPL-2.0"], ["MPL-2.0"], ["MPL-2.0"], ["GPL-2.0"], ["GPL-3.0"]]
