@@ -64,3 +64,29 @@ MPL2 = """/* This Source Code Form is subject to the terms of the Mozilla Public
 def test_notices_with_punctuation_inside(spark):
     texts = [GPL3, GPL2, MPL2, MPL2.replace("https", "http"), GPL3.replace("version 3", "version 2"), GPL2.replace("version 2", "version 3")]
     assert licenses_of(spark, texts) == [["GPL-3.0"], ["GPL-2.0"], ["MPL-2.0"], ["MPL-2.0"], ["GPL-2.0"], ["GPL-3.0"]]
+
+
+def test_usual_openings_and_titles(spark):
+    want = {
+        "This project is licensed under the MIT License.": "MIT",
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": "MIT",
+        "The software is released under the terms of the MIT licence": "MIT",
+        "Available  under\nthe GPLv3.": "GPL-3.0",
+        "This work is distributed under the GNU General Public License v2.0 or later.": "GPL-2.0",
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "Licensed under AGPL-3.0.": "AGPL-3.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at x": "EPL-2.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under CC0 1.0 Universal.": "CC0-1.0",
+        "// SPDX-License-Identifier: Apache-2.0\nint x;": "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.': "Apache-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        GPL2.replace("General", "Lesser General").replace("version 2", "version 2.1"): "LGPL-2.1",
+        GPL3.replace("General", "Affero General"): "AGPL-3.0",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007": "GPL-3.0",
+        "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n   TERMS": "Apache-2.0",
+        "Eclipse Public License - v 2.0\n\n    THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE\n    PUBLIC LICENSE (\"AGREEMENT\"). ANY USE": "EPL-2.0",
+        "This project is not licensed under the MIT License.": None,
+        "If it is licensed under the MIT License you may copy it.": None,
+    }
+    assert dict(zip(want, licenses_of(spark, want), strict=True)) == {t: [name] if name else [] for t, name in want.items()}
