@@ -1,7 +1,7 @@
 """Personal data in texts: exact patterns, and further spans by weak supervision.
 
 Email addresses, IP addresses, payment cards and phone numbers are found by fixed patterns and always reported. Other tokens that hold a
-digit are candidates for credentials. Labelers (formats, a gazetteer of key names, the context) vote on each or
+digit, or follow a key name or an assignment, are candidates for credentials. Labelers (formats, a gazetteer of key names, the context) vote on each or
 abstain. Expectation-maximisation over the counts of vote patterns of the whole corpus estimates how reliable they are,
 and its posteriors train the span classifier that decides.
 """
@@ -32,8 +32,11 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _TOKEN = re.compile(r"""[^\s"'<>(),;=:]++""")
-_KEY_NAMES = re.compile(r"""(?i)(?:password|passwd|pwd|passphrase|token|secret|credential|api[ _-]?key|access[ _-]?key|private[ _-]?key)["' ]*[=:]?["' ]*$""")
+_KEYS = r"(?:password|passwd|pwd|passphrase|token|secret|credential|api[ _-]?key|access[ _-]?key|private[ _-]?key)"
+_KEY_NAMES = re.compile(rf"""(?i){_KEYS}["' ]*[=:]?["' ]*$""")
 _ASSIGNED = re.compile(r"""[=:]["' ]*$""")
+#: Where a value may begin: after a key name or an assignment, but not after the scheme of an address.
+_VALUE = re.compile(rf"""(?i)(?:{_KEYS}["' ]*[=:]?|[=:](?!//))["' ]*""")
 _FORMATS = re.compile(r"AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|gho|xox[bp])[_-][0-9A-Za-z_-]{16,}|(?=.*[a-f])[0-9a-f]{16,}|[0-9A-Za-z+/]{32,}={0,2}")
 _SWITCH = re.compile(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")
 CONTEXT = 24
@@ -98,14 +101,15 @@ def _describe(token: str, before: str) -> list[int]:
 
 
 def candidate_spans(text: str, taken: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Tokens with a digit outside the exact spans, with their votes and features."""
-    if not _DIGIT.search(text):
+    """Tokens outside the exact spans that hold a digit or stand where a value may begin, with their votes and features."""
+    values = {m.end() for m in _VALUE.finditer(text)}
+    if not values and not _DIGIT.search(text):
         return
     k, until = 0, -1
     for m in _TOKEN.finditer(text):
         while k < len(taken) and taken[k][0] < m.end():
             until, k = max(until, taken[k][2]), k + 1
-        if m.start() >= until and _DIGIT.search(m[0]):
+        if m.start() >= until and (m.start() in values or _DIGIT.search(m[0])):
             before = text[max(0, m.start() - CONTEXT) : m.start()]
             yield {"start": m.start(), "end": m.end(), "votes": _vote(m[0], before), "features": _describe(m[0], before)}
 

@@ -67,3 +67,18 @@ def test_learns_credentials_and_redacts(spark):
     for i, (text, secret) in enumerate(texts):
         assert by_id[i] == (text.replace(secret, "[secret]") if secret else text)
     assert redact(docs.limit(0)).count() == 0
+
+
+def test_credentials_without_digits(spark):
+    """All credentials and texts are made up for the test."""
+    rng = random.Random(8)
+    rows = [planted(rng, i)[0] for i in range(300)]
+    phrases = ["correct-horse-battery", "violet-anchor-meadow", "SilverLanternHarbour"]
+    rows += [f'the river password = "{p}" over the house' for p in phrases]
+    plain = ["He said: walked over the river", "Note: the house", "the password is on the table", "see https://example.org/river/house/over"]
+    rows += plain * 5
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    found = {r.doc_id: [rows[r.doc_id][s.start : s.end] for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert [found[300 + i] for i in range(3)] == [[p] for p in phrases]
+    assert all(not found[i] for i in range(303, len(rows)))
+    assert "[secret]" in redact(docs).where("doc_id = 300").first().text
