@@ -24,9 +24,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and all without copies."""
+    """The document with the smallest id of each group of near copies, and all without copies; rows that repeat both id and text stay once."""
     dropped = near_duplicate_groups(docs, percent=80).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # only rows whose id repeats have their texts compared
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated_id"))
+    again = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("repeated_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    once = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("repeated_id")), "left_anti")
+    return once.unionByName(again).join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import remove_near_copies
 from panelmart.llm.near_duplicates import near_duplicate_groups, signatures
 
 
@@ -74,3 +75,10 @@ def test_signature_agreement_estimates_similarity():
     b = np.concatenate((a[:3000], rng.integers(0, 2**63, 1000, dtype=np.uint64)))
     signed = signatures(np.concatenate((a, b)), np.array([0, 4000]), 1024)
     assert abs((signed[0] == signed[1]).mean() - 3000 / 5000) < 0.06
+
+
+def test_rows_that_landed_twice_stay_once(spark):
+    texts = [" ".join(f"{w}{i}" for i in range(40)) for w in ("river", "house", "meadow")]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (2, texts[2]), (3, texts[2]), (None, "x"), (None, "x"), (4, None), (4, None)]
+    kept = remove_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, texts[0]), (1, texts[1]), (2, texts[2]), (None, "x"), (4, None)], key=repr)
