@@ -1,8 +1,8 @@
 """Document fingerprints by SimHash, and search for all fingerprints within a Hamming radius.
 
-A document's terms are its runs of three words. Each occurrence votes on every bit of the fingerprint, for or against as the bit of
-the term's hash says, with the length of the run as its weight: long words say more about a text than short ones. So texts that share
-most of their terms get fingerprints that differ in few bits.
+A document's terms are its runs of three words, each weighted by how often it occurs. A term's hash votes with that weight on every
+bit of the fingerprint, for or against as its own bit says. So texts that share most of their terms get fingerprints that differ
+in few bits.
 
 For the search, fingerprints are cut into blocks. Two within the radius differ in at most `radius` blocks, so one table for each
 choice of the other blocks finds every such pair by an equality join.
@@ -24,22 +24,8 @@ RADIUS = 3
 SEARCH_EVERY = 50  # documents whose id this divides are looked up in the report
 
 _HASHES = ("xxhash64(a, b, c)", "xxhash64(a, b, c, 1)")
-_WEIGHT = "(length(a) + coalesce(length(b), 0) + coalesce(length(c), 0))"
-_LOW = 2**32 - 1
-
-
-def _votes() -> list[str]:
-    """Sums of votes for the bits. Two counters of 32 bits share a sum: those of bit k and bit k + 32."""
-    return [
-        f"sum({_WEIGHT} * (shiftrightunsigned({h}, {k}) & {2**32 + 1}L)) AS v{i}_{k}" for i, h in enumerate(_HASHES) for k in range(32)
-    ]
-
-
-def _set_bits(i: int) -> str:
-    """The 64 bits that hash i decides: those with more votes for than against."""
-    low = [f"if(2 * (v{i}_{k} & {_LOW}L) > votes, {2**k}L, 0L)" for k in range(32)]
-    high = [f"if(2 * shiftrightunsigned(v{i}_{k}, 32) > votes, shiftleft(1L, {k + 32}), 0L)" for k in range(32)]
-    return " | ".join(low + high)
+_STRETCH = 127  # terms counted together: each of the eight counters in a 64-bit sum then fits its byte, and the sum its sign
+_EACH_BYTE = int("01" * 8, 16)
 
 
 def fingerprints(texts: DataFrame, column: str = "text") -> DataFrame:
@@ -50,10 +36,23 @@ def fingerprints(texts: DataFrame, column: str = "text") -> DataFrame:
     """
     keys = [c for c in texts.columns if c != column]
     split = texts.select(*keys, F.expr(words(f"`{column}`")).alias("_words"))
-    runs = "inline_outer(arrays_zip(_words, slice(_words, 2, size(_words)), slice(_words, 3, size(_words)))) AS (a, b, c)"
-    terms = split.select(*[F.col(k).alias(f"_{k}") for k in keys], F.expr(runs))
-    counted = terms.groupBy(*[f"_{k}" for k in keys]).agg(F.expr(f"sum({_WEIGHT})").alias("votes"), *[F.expr(v) for v in _votes()])
-    return counted.select(*[F.col(f"_{k}").alias(k) for k in keys], *[F.expr(_set_bits(i)).alias(f"f{i}") for i in (0, 1)])
+    named = split.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_words").alias("w"))
+    runs = "inline_outer(arrays_zip(w, slice(w, 2, size(w)), slice(w, 3, size(w)), sequence(0, size(w)))) AS (a, b, c, at)"
+    own = [f"_{k}" for k in keys]
+    terms = named.select(*own, F.expr(runs)).where("a is not null or at = 0")
+    hashed = terms.selectExpr(*own, f"at div {_STRETCH} AS stretch", "a", *[f"{h} AS h{i}" for i, h in enumerate(_HASHES)])
+    # votes for bits k, k + 8, ... k + 56 of hash i
+    votes = [F.expr(f"sum(shiftrightunsigned(h{i}, {k}) & {_EACH_BYTE}L)").alias(f"v{i}_{k}") for i in (0, 1) for k in range(8)]
+    counted = hashed.groupBy(*own, "stretch").agg(F.count("a").alias("n"), *votes)
+    # a row for each of those sums, so that eight counters are added at a time
+    parts = ", ".join(f"struct({i} AS i, {k} AS k, v{i}_{k} AS v)" for i in (0, 1) for k in range(8))
+    parted = counted.select(*own, "n", F.expr(f"inline(array({parts}))"))
+    whole = [F.expr(f"sum(shiftrightunsigned(v, {8 * j}) & 255)").alias(f"b{j}") for j in range(8)]
+    totals = parted.groupBy(*own, "i", "k").agg(F.sum("n").alias("n"), *whole)
+    won = " | ".join(f"if(n > 0 and 2 * b{j} > n, shiftleft(1L, k + {8 * j}), 0L)" for j in range(8))
+    won = totals.select(*own, "i", F.expr(won).alias("bits"))
+    halves = [F.expr(f"bit_or(if(i = {i}, bits, 0L))").alias(f"f{i}") for i in (0, 1)]
+    return won.groupBy(*own).agg(*halves).select(*[F.col(f"_{k}").alias(k) for k in keys], "f0", "f1")
 
 
 def likeness(a: tuple[str, str], b: tuple[str, str]) -> F.Column:
