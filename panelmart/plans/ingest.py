@@ -47,12 +47,12 @@ TEXT_ROWS_SCHEMA = T.StructType(
 )
 
 
-def _landed_files(landed: DataFrame, panel_files: DataFrame) -> DataFrame:
+def landed_files(landed: DataFrame, panel_files: DataFrame) -> DataFrame:
     """Files that have landed rows, with their arrival time from the manifest (NULL if it lacks them)."""
     return landed.select("file_id").distinct().join(panel_files.select("file_id", "received_at"), "file_id", "left")
 
 
-def _next_batch(files: DataFrame, ledger: FileLedger, files_per_batch: int | None) -> DataFrame | None:
+def next_batch(files: DataFrame, ledger: FileLedger, files_per_batch: int | None) -> DataFrame | None:
     """The next uncommitted files in arrival order (all of them when `files_per_batch` is None).
 
     The batch stays distributed; it is checkpointed so the rows written and the
@@ -80,10 +80,10 @@ def incremental_file_load(
     target_root = target_root or new_run_dir(spark, "national-incremental")
     ledger = FileLedger(spark, target_root, NATIONAL_ROWS_SCHEMA)
     landed = read_state_daily(spark, data_dir)
-    files = _landed_files(landed, read_panel_files(spark, data_dir))
+    files = landed_files(landed, read_panel_files(spark, data_dir))
     batches = 0
     while max_batches is None or batches < max_batches:
-        batch = _next_batch(files, ledger, files_per_batch)
+        batch = next_batch(files, ledger, files_per_batch)
         if batch is None:
             break
         rows = landed.join(batch, "file_id", "left_semi").dropDuplicates(["row_id"])
@@ -118,7 +118,7 @@ def panel_upsert_merge(
     landed = read_state_daily(spark, data_dir)
     batches = 0
     while max_batches is None or batches < max_batches:
-        batch = _next_batch(_landed_files(landed, files), ledger, files_per_batch)
+        batch = next_batch(landed_files(landed, files), ledger, files_per_batch)
         if batch is None:
             break
         rows = landed.join(batch, "file_id", "left_semi")
@@ -159,7 +159,7 @@ def text_file_ingest(
     headers = header_check(lines)
     batches = 0
     while max_batches is None or batches < max_batches:
-        batch = _next_batch(files, ledger, files_per_batch)
+        batch = next_batch(files, ledger, files_per_batch)
         if batch is None:
             break
         verdict = headers.join(batch, "file_id", "left_semi").checkpoint()
