@@ -88,6 +88,33 @@ def band_spread_by_quarter(gap: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("days"), F.avg("gap_points").alias("mean_gap"), F.max("gap_points").alias("max_gap"))
 
 
+def band_gap_ranking(spread: DataFrame, states: DataFrame) -> DataFrame:
+    """Dimension states ranked within each quarter by their mean gap between high and low income, the widest first; ties share a rank."""
+    rows = spread.join(F.broadcast(states.select("stateFips", "state")), "stateFips")
+    widest = Window.partitionBy("year", "quarter").orderBy(F.col("mean_gap").desc())
+    return rows.select("year", "quarter", "stateFips", "state", "mean_gap", F.rank().over(widest).cast("int").alias("rank"))
+
+
+def weighted_index(series: DataFrame, band_counts: DataFrame) -> DataFrame:
+    """Per (date, series): the mean of the dimension states' values, each weighted by its number of workers in that income band.
+
+    `band_counts` has statefips, income_band and workers of one year. `coverage` is the share of the weights that the states with a value
+    have. There is at most one weight for each state of the dimension and band, so the weights are broadcast.
+    """
+    name = F.create_map(*[F.lit(v) for b in ("low", "middle", "high") for v in (b, f"{b}Income")])
+    weights = band_counts.where(in_state_dimension("statefips")).select(
+        F.col("statefips").alias("stateFips"), name[F.col("income_band")].alias("series"), F.col("workers").cast("double").alias("weight")
+    )
+    weights = weights.withColumn("whole", F.sum("weight").over(Window.partitionBy("series")))
+    rows = valid_points(series).join(F.broadcast(weights), ["stateFips", "series"])
+    total = F.sum("weight")
+    return rows.groupBy("date", "series").agg(
+        F.count("*").alias("states"),
+        (F.sum(F.col("weight") * F.col("pct").cast("double")) / total).alias("index_pct"),
+        (total / F.max("whole")).alias("coverage"),
+    )
+
+
 def income_gap(national: DataFrame) -> DataFrame:
     """High minus low income in DOUBLE per row; NULL if either is NULL, NaN if either is NaN."""
     return national.select(

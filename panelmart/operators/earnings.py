@@ -50,6 +50,22 @@ def income_band_counts(current: DataFrame) -> DataFrame:
     return agg.withColumn("share", F.col("workers") / total)
 
 
+def band_transitions(current: DataFrame) -> DataFrame:
+    """Per (statefips, pay_year, from_band, to_band): workers who went from one income band to the other within a year, and their share of from_band.
+
+    to_band is 'none' for workers without a banded record in the next year. Workers of the last year aren't followed. State and year
+    are those of the earlier record.
+    """
+    rows = current.select("earner_id", "statefips", "pay_year", income_band("annual_pay").alias("from_band")).where("from_band is not null")
+    last = rows.select(F.max("pay_year")).scalar()
+    following = F.lead(F.struct("pay_year", "from_band")).over(Window.partitionBy("earner_id").orderBy("pay_year"))
+    moves = rows.withColumn("_next", following).where(F.col("statefips").isNotNull() & (F.col("pay_year") < last))
+    to_band = F.when(F.col("_next.pay_year") == F.col("pay_year") + 1, F.col("_next.from_band")).otherwise("none")
+    counts = moves.groupBy("statefips", "pay_year", "from_band", to_band.alias("to_band")).agg(F.count("*").alias("workers"))
+    total = F.sum("workers").over(Window.partitionBy("statefips", "pay_year", "from_band"))
+    return counts.withColumn("share", F.col("workers") / total)
+
+
 def industry_band_mix(current: DataFrame) -> DataFrame:
     """Per (sector, pay_year, income_band): workers and share of the sector-year (NULL sector is a group)."""
     rows = current.select(

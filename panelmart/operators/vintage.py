@@ -59,18 +59,29 @@ def latest_vintage(candidates: DataFrame, measures: Sequence[str] = MEASURE_COLU
     )
 
 
-def current_national(latest: DataFrame, names: Sequence[str] = tuple(INCOME_MEASURES)) -> DataFrame:
-    """The National fact of the current panel, or its measures in `names`: one row per state and date, percentages."""
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """The newest vintage of each (statefips, date) with all measures and every field of the vintage order, so that it can be merged again."""
+    winner = F.max(F.struct(*VINTAGE_ORDER, *MEASURE_COLUMNS)).alias("w")
+    return rows.groupBy("statefips", "date").agg(winner).select("statefips", "date", "w.*")
+
+
+def current_national(latest: DataFrame, names: Sequence[str] = tuple(INCOME_MEASURES), keep: Sequence[str] = ()) -> DataFrame:
+    """The National fact of the current panel, or its measures in `names`: one row per state and date, percentages.
+
+    Columns in `keep` come first, as they are.
+    """
     return latest.select(
+        *keep,
         F.col("statefips").alias("stateFips"),
         "date",
         *[fraction_to_percent(INCOME_MEASURES[name]).alias(name) for name in names],
     )
 
 
-def current_sector(latest: DataFrame) -> DataFrame:
-    """The Sector fact of the current panel: one row per state and date, percentages."""
+def current_sector(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The Sector fact of the current panel: one row per state and date, percentages. Columns in `keep` come first, as they are."""
     return latest.select(
+        *keep,
         F.col("statefips").alias("stateFips"),
         "date",
         *[fraction_to_percent(src).alias(name) for name, src in SECTOR_MEASURES.items()],

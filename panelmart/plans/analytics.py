@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.functions import fraction_to_percent
-from panelmart.operators import correlation, crossstate, earnings, events, joins, model, modeling, quality, series, vintage
+from panelmart.operators import backtest, correlation, crossstate, curated, earnings, events, joins, model, modeling, quality, series, vintage
 from panelmart.sources import read_earnings, read_panel_files, read_state_daily, read_state_events
 from panelmart.operators.quantiles import rank_bounded_percentiles
 from panelmart.sources.states import resolve_state, state_dimension
@@ -176,6 +176,11 @@ def band_spread_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return crossstate.band_spread_by_quarter(income_gap(spark, data_dir))
 
 
+def state_band_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter: states ranked by how far low-income recovery trails that of high incomes."""
+    return crossstate.band_gap_ranking(band_spread_by_quarter(spark, data_dir), state_dimension(spark))
+
+
 # -- per-series calculations ---------------------------------------------------------------------------
 
 
@@ -309,7 +314,13 @@ def event_label_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_window_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state event: overall employment two weeks before and after, and the change."""
     ev = event_label_normalize(spark, data_dir)
-    return events.event_window_change(ev, current_national(spark, data_dir))
+    return events.event_window_change(ev, current_national(spark, data_dir, ("combinedEmployment",)))
+
+
+def event_matched_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state event: the movement around it, set against states that had moved alike before it."""
+    panel = curated.curated_panel(vintage_candidates(spark, data_dir)).select("stateFips", "date", F.col("combinedEmployment").alias("level"))
+    return events.event_matched_effect(event_label_normalize(spark, data_dir), panel)
 
 
 def event_type_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,6 +361,17 @@ def earnings_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return earnings.earnings_percentiles_approx(earnings_latest_correction(spark, data_dir))
 
 
+def income_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year: how many workers of each income band are in each band a year later, or gone."""
+    return earnings.band_transitions(earnings_latest_correction(spark, data_dir))
+
+
+def workforce_weighted_index(spark: SparkSession, data_dir: str, pay_year: int = 2019) -> DataFrame:
+    """A daily national series per income band in which each state counts by its workers of `pay_year`."""
+    counts = income_band_counts(spark, data_dir).where(F.col("pay_year") == pay_year)
+    return crossstate.weighted_index(income_series_long(spark, data_dir), counts)
+
+
 # -- file and record checks -------------------------------------------------------------------------------
 
 
@@ -406,6 +428,11 @@ def recovery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.recovery_forecast(fits, summary, modeling.lasting_recovery(long, summary))
 
 
+def recovery_forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
+    """Forecasts of each income band from what was known at each month's end, with what happened `horizon` days later."""
+    return backtest.forecast_backtest(vintage_candidates(spark, data_dir), horizon)
+
+
 def state_trajectory_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """States grouped by how alike their monthly income-band paths are."""
     long = income_series_long(spark, data_dir).where(crossstate.in_state_dimension())

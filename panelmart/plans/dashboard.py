@@ -17,7 +17,7 @@ from panelmart.plans.months import MonthLedger, months_of
 from panelmart.session import new_database, new_run_dir
 from panelmart.sources import read_panel_files, read_state_daily, read_state_events, sinks
 from panelmart.sources.states import state_dimension
-from panelmart.spec import INCOME_BANDS, INCOME_MEASURES, MEASURE_COLUMNS
+from panelmart.spec import INCOME_BANDS, INCOME_MEASURES
 
 DASHBOARD_SCHEMA = T.StructType(
     [
@@ -34,12 +34,6 @@ DASHBOARD_SCHEMA = T.StructType(
 )
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    """One row for each state and day: that of the newest vintage."""
-    winner = F.max(F.struct(*vintage.VINTAGE_ORDER, *MEASURE_COLUMNS)).alias("w")
-    return rows.groupBy("statefips", "date").agg(winner).select("statefips", "date", "w.*")
-
-
 def dashboard_rows(panel: DataFrame, events: DataFrame, states: DataFrame) -> DataFrame:
     """The income bands of a current panel as long series with state name, quarter, the latest event and the delivery they come from."""
     wide = panel.select(F.col("statefips").alias("stateFips"), "date", "file_id", "published_at", *[INCOME_MEASURES[b] for b in INCOME_BANDS])
@@ -62,9 +56,9 @@ class Dashboard:
     def apply(self, landed: DataFrame, manifest: DataFrame, batch: DataFrame) -> None:
         """Merge the deliveries in `batch` (file_id) into the months of the panel that they restate."""
         arrived = landed.join(batch, "file_id", "left_semi")
-        incoming = _newest(vintage.vintage_candidates(arrived, manifest)).checkpoint()
+        incoming = vintage.newest_rows(vintage.vintage_candidates(arrived, manifest)).checkpoint()
         months = months_of(self.spark, incoming)
-        merged = _newest(self.panel.read(months).unionByName(incoming))
+        merged = vintage.newest_rows(self.panel.read(months).unionByName(incoming))
         self.panel.replace(merged, months, batch)
 
     def refresh(self, events: DataFrame) -> list[int]:

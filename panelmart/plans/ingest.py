@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelmart.operators import model, vintage
+from panelmart.operators import model, pending, vintage
 from panelmart.plans.ledger import FileLedger
 from panelmart.session import new_run_dir
 from panelmart.sources import read_panel_files, read_panel_text, read_state_daily
@@ -139,6 +139,12 @@ def panel_upsert_merge(
     return table.select(*vintage.LATEST_COLUMNS)
 
 
+def loadable_rows(lines: DataFrame) -> DataFrame:
+    """The typed rows that loading `lines` would add: accepted lines of files with a good header."""
+    good_files = header_check(lines).where("header_ok").select("file_id")
+    return validate_lines(lines.join(good_files, "file_id", "left_semi")).where("accepted").select("file_id", "line_no", *PANEL_COLUMNS)
+
+
 def text_file_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -175,3 +181,11 @@ def text_file_ingest(
         ledger.append(checked.where("accepted").select("file_id", "line_no", *PANEL_COLUMNS), batch, seq)
         batches += 1
     return ledger.read()
+
+
+def pending_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published figures that loading the delivered text files would add or change; nothing is written."""
+    files = read_panel_files(spark, data_dir)
+    landed = vintage.vintage_candidates(read_state_daily(spark, data_dir), files)
+    coming = vintage.vintage_candidates(loadable_rows(read_panel_text(spark, data_dir)), files)
+    return pending.pending_impact(landed, coming)

@@ -625,3 +625,102 @@ pf AS (SELECT file_id, count(*) AS rows, min(TRY(make_date(year, month, day))) A
 SELECT pf.file_id, pf.rows, pf.first_date, pf.last_date, f.published_at,
   CAST(date_diff('day', pf.last_date, CAST(f.published_at AS DATE)) AS INTEGER) AS lag_days
 FROM pf LEFT JOIN panel_files f USING (file_id)"""
+
+_PUBLISHED = {
+    "combinedEmployment": "emp_combined",
+    "lowIncome": "emp_combined_inclow",
+    "middleIncome": "emp_combined_incmiddle",
+    "highIncome": "emp_combined_inchigh",
+    "TradeTransportationUtilities": "emp_combined_ss40",
+    "ProfessionalandBusinessServices": "emp_combined_ss60",
+    "EducationandHealthServices": "emp_combined_ss65",
+    "LeisureandHospitality": "emp_combined_ss70",
+}
+
+# Newest valid value of each measure among the candidates of a state and day (rn 1 is the newest; copies of a record tie).
+_CURATED_CTE = f"""{LATEST_CTES},
+aged AS (
+  SELECT *, dense_rank() OVER (PARTITION BY statefips, date
+    ORDER BY published_at DESC NULLS LAST, received_at DESC NULLS LAST, file_id DESC, line_no DESC) AS age
+  FROM cand WHERE statefips IN ({_STATE_CODES})
+),
+valid AS (
+  SELECT statefips AS stateFips, date, n.name, arg_min(n.value, age) * CAST(100 AS FLOAT) AS pct, min(age) AS age
+  FROM aged, (VALUES {', '.join(f"('{n}', {m})" for n, m in _PUBLISHED.items())}) n(name, value)
+  WHERE n.value IS NOT NULL AND NOT isnan(n.value) AND abs(n.value) <= 1 GROUP BY ALL
+),
+curated AS (
+  SELECT stateFips, date, {', '.join(f"max(pct) FILTER (WHERE name = '{n}') AS {n}" for n in _PUBLISHED)},
+    CAST(count(*) FILTER (WHERE age > 1) AS INTEGER) AS patched
+  FROM valid GROUP BY ALL
+)"""
+
+CURATED_PANEL_PUBLISH_SQL = f"WITH {_CURATED_CTE} SELECT * FROM curated"
+
+PENDING_DELIVERY_IMPACT_SQL = f"""WITH {LATEST_CTES},
+ingested AS ({TEXT_FILE_INGEST_SQL}),
+both_sides AS (
+  SELECT *, false AS pending FROM cand
+  UNION ALL
+  SELECT i.file_id, i.line_no, i.statefips, TRY(make_date(i.year, i.month, i.day)), {_MEASURES}, f.published_at, f.received_at, true
+  FROM ingested i LEFT JOIN panel_files f USING (file_id)
+  WHERE i.statefips IS NOT NULL AND TRY(make_date(i.year, i.month, i.day)) IS NOT NULL
+),
+merged AS (
+  SELECT * FROM both_sides
+  QUALIFY row_number() OVER (PARTITION BY statefips, date
+    ORDER BY published_at DESC NULLS LAST, received_at DESC NULLS LAST, file_id DESC, line_no DESC) = 1
+),
+figures AS (
+  SELECT m.statefips AS stateFips, m.date, n.series, n.old_value * CAST(100 AS FLOAT) AS old_pct, n.new_value * CAST(100 AS FLOAT) AS new_pct,
+    l.file_id IS NULL AS new_day, m.file_id
+  FROM merged m LEFT JOIN latest l ON m.statefips = l.statefips AND m.date = l.date,
+    (VALUES {', '.join(f"('{n}', l.{m}, m.{m})" for n, m in _PUBLISHED.items())}) n(series, old_value, new_value)
+  WHERE m.pending
+)
+SELECT stateFips, date, series, old_pct, new_pct, CAST(new_pct AS DOUBLE) - CAST(old_pct AS DOUBLE) AS change, new_day, file_id
+FROM figures WHERE old_pct IS DISTINCT FROM new_pct"""
+
+WORKFORCE_WEIGHTED_INDEX_SQL = f"""WITH {LATEST_CTES},
+weights AS (
+  SELECT statefips AS stateFips, income_band || 'Income' AS series, CAST(workers AS DOUBLE) AS weight
+  FROM ({INCOME_BAND_COUNTS_SQL}) WHERE pay_year = 2019 AND statefips IN ({_STATE_CODES})
+),
+whole AS (SELECT series, sum(weight) AS whole FROM weights GROUP BY series)
+SELECT date, series, count(*) AS states, sum(weight * CAST(pct AS DOUBLE)) / sum(weight) AS index_pct, sum(weight) / max(whole) AS coverage
+FROM isl JOIN weights USING (stateFips, series) JOIN whole USING (series)
+WHERE pct IS NOT NULL AND NOT isnan(pct) GROUP BY date, series"""
+
+INCOME_BAND_TRANSITIONS_SQL = f"""WITH {_CURRENT_EARNINGS_CTE},
+b AS (SELECT earner_id, statefips, pay_year, band FROM (SELECT *, {_BAND} AS band FROM cur) WHERE band IS NOT NULL),
+g AS (
+  SELECT a.statefips, a.pay_year, a.band AS from_band, coalesce(n.band, 'none') AS to_band, count(*) AS workers
+  FROM b a LEFT JOIN b n ON a.earner_id = n.earner_id AND n.pay_year = a.pay_year + 1
+  WHERE a.statefips IS NOT NULL AND a.pay_year < (SELECT max(pay_year) FROM b) GROUP BY ALL
+)
+SELECT *, workers / sum(workers) OVER (PARTITION BY statefips, pay_year, from_band) AS share FROM g"""
+
+STATE_BAND_GAP_RANKING_SQL = f"""WITH {STATES_CTE}, spread AS ({BAND_SPREAD_BY_QUARTER_SQL})
+SELECT year, quarter, stateFips, state, mean_gap,
+  CAST(rank() OVER (PARTITION BY year, quarter ORDER BY mean_gap DESC) AS INTEGER) AS rank
+FROM spread JOIN states USING (stateFips)"""
+
+EVENT_MATCHED_EFFECT_SQL = f"""WITH {_CURATED_CTE}, {_EVENTS_CTE},
+ne AS (SELECT DISTINCT statefips, event_date, event FROM ev WHERE statefips IS NOT NULL),
+level AS (SELECT stateFips AS fips, date, CAST(combinedEmployment AS DOUBLE) AS v FROM curated WHERE combinedEmployment IS NOT NULL),
+pairs AS (
+  SELECT e.statefips, e.event_date, e.event, o.fips AS other,
+    count(*) FILTER (WHERE a.date < e.event_date) AS n1, count(*) FILTER (WHERE a.date >= e.event_date) AS n2,
+    stddev_pop(a.v - o.v) FILTER (WHERE a.date < e.event_date) AS spread,
+    avg(a.v - o.v) FILTER (WHERE a.date >= e.event_date) - avg(a.v - o.v) FILTER (WHERE a.date < e.event_date) AS moved
+  FROM ne e JOIN level a ON a.fips = e.statefips AND a.date BETWEEN e.event_date - 28 AND e.event_date + 13
+    JOIN level o ON o.date = a.date AND o.fips <> a.fips
+  GROUP BY ALL
+),
+eligible AS (
+  SELECT * FROM pairs p WHERE n1 >= 14 AND n2 >= 7 AND NOT EXISTS (
+    SELECT 1 FROM ne x WHERE x.statefips = p.other AND x.event = p.event AND x.event_date BETWEEN p.event_date - 28 AND p.event_date + 13)
+),
+chosen AS (SELECT * FROM eligible QUALIFY row_number() OVER (PARTITION BY statefips, event_date, event ORDER BY spread, other) <= 5)
+SELECT e.statefips, e.event_date, e.event, coalesce(list_sort(list(c.other) FILTER (WHERE c.other IS NOT NULL)), []) AS matched, avg(c.moved) AS effect
+FROM ne e LEFT JOIN chosen c USING (statefips, event_date, event) GROUP BY ALL"""

@@ -5,8 +5,8 @@ checkpoint folder and stops when the available files are processed
 (`availableNow`), so rerunning on the same checkpoint resumes where it stopped.
 Sinks are exactly-once: the Parquet file sink's commit log, or foreachBatch
 writes keyed by the micro-batch id (a replayed batch overwrites its own output).
-Repeated landings are found by comparing each micro-batch with the records that
-earlier ones wrote, so files may land in any order and no streaming state is kept for them.
+Repeated landings are found by their ids in Spark's state store, so files may land in any order
+and earlier output is never read again.
 """
 
 from __future__ import annotations
@@ -54,21 +54,12 @@ def read_landed_stream(
     return stream.withColumn("_landed", F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("loaded_at"))))
 
 
-def new_records(batch: DataFrame, batch_id: int, *tables: str) -> DataFrame:
-    """One row per row_id of `batch`, without those that micro-batches before `batch_id` wrote to `tables`.
+def first_landings(rows: DataFrame) -> DataFrame:
+    """A stream of landed records without those that landed before, however long ago.
 
-    Of the tables, only ids in the batch's own range are read. A replayed batch finds what it found at first.
+    Spark's state store keeps the ids seen, so a micro-batch costs the same whatever was written before it, and no record comes too late.
     """
-    rows = batch.dropDuplicates(["row_id"])
-    if batch_id == 0:
-        return rows
-    low, high = batch.agg(F.min("row_id"), F.max("row_id")).first()
-    near = F.col("row_id").isNull() if low is None else F.col("row_id").isNull() | F.col("row_id").between(low, high)
-    schema = T.StructType([LANDED_SCHEMA["row_id"], T.StructField("batch", T.LongType())])
-    for table in tables:
-        written = read_or_empty(batch.sparkSession, table, schema).where((F.col("batch") < batch_id) & near)
-        rows = rows.join(written.select(F.col("row_id").alias("written_id")), F.col("row_id").eqNullSafe(F.col("written_id")), "left_anti")
-    return rows
+    return rows.dropDuplicates(["row_id"])
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -85,10 +76,10 @@ def stream_panel_ingest(spark: SparkSession, landing_dir: str, work_dir: str | N
     base = _dirs(spark, "stream-ingest", work_dir)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        fact = new_records(batch, batch_id, f"{base}/national").select("row_id", *model.fact_columns(NATIONAL))
-        fact.write.mode("overwrite").parquet(f"{base}/national/batch={batch_id}")
+        batch.select("row_id", *model.fact_columns(NATIONAL)).write.mode("overwrite").parquet(f"{base}/national/batch={batch_id}")
 
-    _run(read_landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(append), f"{base}/_checkpoint")
+    records = first_landings(read_landed_stream(spark, landing_dir, files_per_trigger))
+    _run(records.writeStream.foreachBatch(append), f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/national").drop("batch")
 
 
@@ -97,10 +88,10 @@ def stream_dedup_rows(spark: SparkSession, landing_dir: str, work_dir: str | Non
     base = _dirs(spark, "stream-dedup", work_dir)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = new_records(batch, batch_id, f"{base}/records").select(*LANDED_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{base}/records/batch={batch_id}")
+        batch.select(*LANDED_COLUMNS).write.mode("overwrite").parquet(f"{base}/records/batch={batch_id}")
 
-    _run(read_landed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(append), f"{base}/_checkpoint")
+    records = first_landings(read_landed_stream(spark, landing_dir, files_per_trigger))
+    _run(records.writeStream.foreachBatch(append), f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/records").drop("batch")
 
 
@@ -123,13 +114,13 @@ def stream_quarantine(spark: SparkSession, landing_dir: str, work_dir: str | Non
     rows = read_landed_stream(spark, landing_dir, files_per_trigger).withColumn("reason", quarantine_reason())
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        # copies of a record are identical, so each table has only its own to look for
-        good = new_records(batch.where(F.col("reason").isNull()), batch_id, f"{base}/fact")
+        batch.persist()  # read by both writes
+        good, bad = batch.where(F.col("reason").isNull()), batch.where(F.col("reason").isNotNull())
         good.select("row_id", *model.fact_columns(NATIONAL)).write.mode("overwrite").parquet(f"{base}/fact/batch={batch_id}")
-        bad = new_records(batch.where(F.col("reason").isNotNull()), batch_id, f"{base}/quarantine")
         bad.select(*LANDED_COLUMNS, "reason").write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch_id}")
+        batch.unpersist()
 
-    _run(rows.writeStream.foreachBatch(route), f"{base}/_checkpoint")
+    _run(first_landings(rows).writeStream.foreachBatch(route), f"{base}/_checkpoint")
     good = spark.read.parquet(f"{base}/fact").select("row_id", F.lit(None).cast("string").alias("reason"))
     bad = spark.read.parquet(f"{base}/quarantine").select("row_id", "reason")
     return good.unionByName(bad)
@@ -151,10 +142,9 @@ def stream_threshold_alerts(
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = new_records(batch, batch_id, f"{base}/hits").select("row_id", "statefips", "date")
-        rows.write.mode("overwrite").parquet(f"{base}/hits/batch={batch_id}")
+        batch.select("row_id", "statefips", "date").write.mode("overwrite").parquet(f"{base}/hits/batch={batch_id}")
 
-    _run(hits.writeStream.foreachBatch(append), f"{base}/_checkpoint")
+    _run(first_landings(hits).writeStream.foreachBatch(append), f"{base}/_checkpoint")
     found = read_or_empty(spark, f"{base}/hits", T.StructType.fromDDL("statefips int, date date"))
     return found.groupBy("statefips").agg(F.min("date").alias("alert_date"), F.count("*").alias("records"))
 
@@ -167,9 +157,9 @@ def stream_file_progress(spark: SparkSession, landing_dir: str, work_dir: str |
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        new_records(batch, batch_id, f"{base}/records").write.mode("overwrite").parquet(f"{base}/records/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{base}/records/batch={batch_id}")
 
-    _run(rows.writeStream.foreachBatch(append), f"{base}/_checkpoint")
+    _run(first_landings(rows).writeStream.foreachBatch(append), f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/records").groupBy("file_id").agg(
         F.count("*").alias("records"),
         F.count_distinct("date").alias("days"),

@@ -20,6 +20,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _canon(v):
     if v is None:
         return None
+    if isinstance(v, np.ndarray | list):
+        return str([_canon(x) for x in v])
     if isinstance(v, np.bool_ | bool):
         return bool(v)
     if isinstance(v, np.integer):
@@ -42,7 +44,7 @@ def _canon(v):
 def _rows(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for r in pdf.itertuples(index=False):
-        out.append(tuple(_canon(None if (not isinstance(v, list | str) and pd.isna(v)) else v) for v in r))
+        out.append(tuple(_canon(None if (not isinstance(v, np.ndarray | list | str) and pd.isna(v)) else v) for v in r))
     return sorted(out, key=lambda row: tuple((0, f"{x:.5g}") if isinstance(x, float) else (1, str(x)) for x in row))
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from panelmart.plans import analytics, checked, ingest, publish, reference_sql
+from panelmart.plans import analytics, checked, curated, ingest, publish, reference_sql
 from panelmart.streaming import panel as streams
 from tests.compare import assert_same_rows, duck
 
@@ -73,6 +73,12 @@ JOBS = {
     "STAR_SCHEMA_LOAD": publish.star_schema_load,
     "CREATE_ONLY_WRITE": publish.create_only_write,
     "PARTITIONED_FACT_WRITE": publish.partitioned_fact_write,
+    "CURATED_PANEL_PUBLISH": curated.curated_panel_publish,
+    "PENDING_DELIVERY_IMPACT": ingest.pending_delivery_impact,
+    "WORKFORCE_WEIGHTED_INDEX": analytics.workforce_weighted_index,
+    "INCOME_BAND_TRANSITIONS": analytics.income_band_transitions,
+    "STATE_BAND_GAP_RANKING": analytics.state_band_gap_ranking,
+    "EVENT_MATCHED_EFFECT": analytics.event_matched_effect,
     "STREAM_PANEL_INGEST": streams.stream_panel_ingest,
     "STREAM_QUARANTINE": streams.stream_quarantine,
     "STREAM_THRESHOLD_ALERTS": streams.stream_threshold_alerts,
