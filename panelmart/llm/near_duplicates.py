@@ -9,9 +9,9 @@ Pairs within a bucket are never enumerated. Documents with equal sets are one
 class from the start. Each bucket names one pivot, and every class in it is compared with
 the pivot exactly. Two classes that are similar to each other although one of them
 is not similar to the pivot must share part of what sets them apart from the
-pivot, so only classes that share such a shingle are compared in addition. Links
-inside a group of near copies are therefore found through the group's centre, at a cost that
-follows the number of classes, not of pairs.
+pivot. Classes that share such a shingle form a list: a short list has its pairs compared, a long
+one names a pivot of its own, and so on. Links inside a group of near copies are therefore
+found through a few centres, at a cost that follows the number of classes, not of pairs.
 """
 
 from __future__ import annotations
@@ -26,9 +26,12 @@ from pyspark.sql import functions as F
 
 from panelmart.llm.graph import connected_components
 from panelmart.llm.words import Words, chunks
+from panelmart.session import new_run_dir
 from panelmart.sources.tables import read_table
 
 SHINGLE_WORDS = 5
+LIST_PAIRS = 32  # classes that share a shingle are compared pair by pair up to this many, beyond it with one of them first
+LIST_GROWTH = 4  # what is left after that is compared pair by pair up to so many times more, and so on
 BANDS, ROWS = 16, 4  # a pair of similarity 0.85 shares no bucket with probability below 1e-5
 
 
@@ -108,17 +111,42 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links (u, v) between classes (doc_id, bands): enough of them to join all that similarity joins."""
     buckets = classes.select("doc_id", F.explode("bands").alias("bucket"))
     # the pivot is the class that shares its buckets with most others: the centre of a group of copies
-    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # tables by bucket are materialised before they are joined, so that the rows of a crowded bucket can spread over tasks
+    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     member = buckets.join(crowded, "bucket").checkpoint()
     degree = member.groupBy("doc_id").agg(F.sum("n").alias("degree"))
     ranked = member.join(degree, "doc_id").groupBy("bucket").agg(F.max(F.struct("degree", -F.col("doc_id"))).alias("top"))
-    pivots = ranked.select("bucket", (-F.col("top.col2")).alias("pivot"))
+    pivots = ranked.select("bucket", (-F.col("top.col2")).alias("pivot")).checkpoint()
     pairs = member.join(pivots, "bucket").where("doc_id != pivot").select("pivot", "doc_id").distinct()
 
     wanted = docs.select("doc_id", "text").join(member.select("doc_id").distinct(), "doc_id", "left_semi")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sets = wanted.mapInArrow(_sets, f"doc_id {id_type}, shingles array<bigint>").dropDuplicates(["doc_id"]).checkpoint()
 
+    most = LIST_PAIRS
+    links, more = _compare(pairs, sets, percent, most)
+    while more is not None:
+        most *= LIST_GROWTH
+        found, more = _compare(_written(more), sets, percent, most)
+        links = links.union(found)
+    return _written(links)
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    """`rows` kept as a table in the shared checkpoint folder. Unlike a checkpoint's, its size is known to later plans."""
+    path = new_run_dir(rows.sparkSession, "near-duplicates")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _compare(pairs: DataFrame, sets: DataFrame, percent: int, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """Links (u, v) among the classes that `pairs` (pivot, doc_id) compares with one pivot, and the pairs still to compare.
+
+    Lists of up to `most` classes are settled here.
+
+    In the pairs that are returned, a pivot is the smallest id of its classes. Pivots along a chain of lists therefore ascend, and two similar
+    classes that stay together in such lists are compared at last.
+    """
     around = (
         pairs.join(sets.withColumnRenamed("shingles", "own"), "doc_id")
         .join(sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("centre")), "pivot")
@@ -157,7 +185,14 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         begin = F.posexplode(F.expr(f"slice(concat(added, removed), 1, int(apart - {common} + 1))")).alias(f"at_{name}", "shingle")
         return around.where(f"{common} <= apart").select("pivot", F.col("doc_id").alias(name), *own, begin)
 
-    near = first("common_near", "u").join(first("common_far", "v"), ["pivot", "shingle"])
+    far, near = first("common_far", "v"), first("common_near", "u")
+    lists = far.groupBy("pivot", "shingle").agg(F.count("*").alias("size"), F.min("v").alias("next"), F.every("linked_v").alias("all_linked"))
+    long = lists.where((F.col("size") > most) & ~F.col("all_linked")).select("pivot", "shingle", "next").checkpoint()
+    more = None
+    if not long.isEmpty():
+        more = far.join(long, ["pivot", "shingle"]).where("v != next").select(F.col("next").alias("pivot"), F.col("v").alias("doc_id")).distinct()
+        far, near = (rows.join(long, ["pivot", "shingle"], "left_anti") for rows in (far, near))
+    near = near.join(far, ["pivot", "shingle"])
     near = near.where(
         f"""not (linked_u and linked_v) and (apart_u < apart_v or apart_u = apart_v and u < v)
         and apart_v - apart_u <= {t} * (n_u + n_v) + 1e-6
@@ -170,7 +205,7 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         .select("u", "v", F.size("a").alias("n_a"), F.size("b").alias("n_b"), F.size(F.array_intersect("a", "b")).alias("shared"))
         .where(_similar("shared", "n_a", "n_b", percent))
     )
-    return direct.union(indirect.select("u", "v"))
+    return direct.union(indirect.select("u", "v")), more
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:

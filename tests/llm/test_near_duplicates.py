@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pytest
 
 from corpus_pipeline import remove_near_copies
+from panelmart.llm import near_duplicates
 from panelmart.llm.near_duplicates import near_duplicate_groups, signatures
 
 
@@ -43,7 +45,9 @@ def edited(rng, words, edits):
     return words
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("list_pairs", [near_duplicates.LIST_PAIRS, 3])
+def test_groups_equal_brute_force(spark, monkeypatch, list_pairs):
+    monkeypatch.setattr(near_duplicates, "LIST_PAIRS", list_pairs)
     rng = random.Random(4)
     rows = [(900, None), (901, ""), (902, " \n\t "), (903, "one two"), (904, "ONE  two"), (905, "one two three"), (906, "é É x")]
     next_id = 0
@@ -62,6 +66,25 @@ def test_groups_equal_brute_force(spark):
     assert got == brute_force(rows)
 
 
+def test_work_grows_with_documents_not_pairs(spark, monkeypatch):
+    """Pages of one template in two variants, each with a word of its own."""
+    words = [f"w{i}" for i in range(120)]
+    other = [f"other{i}" if i in (20, 50, 80) else w for i, w in enumerate(words)]
+    made, links = {}, near_duplicates._links
+
+    def counted(*args):
+        found = links(*args).checkpoint()
+        made[size] = found.count()
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    for size in (300, 900):
+        rows = [(i, " ".join([*(other if i % 3 == 0 else words), f"own{i}"])) for i in range(size)]
+        groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+        assert {r.doc_id: r.component_id for r in groups} == {i: 0 if i % 3 == 0 else 1 for i in range(size)}
+    assert made[900] <= 3.5 * made[300] and made[900] < 20 * 900
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "a b c"), (3, None)], "doc_id bigint, text string")
     got = sorted(map(str, (tuple(r) for r in near_duplicate_groups(docs).collect())))
