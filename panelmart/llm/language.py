@@ -7,7 +7,6 @@ rejection threshold are set on a part of the sample kept out of the training.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,8 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from panelmart.sources.tables import read_table
 
 BUCKETS = 1 << 14
+LEAST = 100  # texts of each language in a round of training; those of a rare one come again until there are so many
 DIMENSIONS = 16
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 PIECE = 500_000  # characters hashed at once
 
@@ -51,7 +50,7 @@ class LanguageModel:
     threshold: float = 0.0
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         counts = bucket_counts(text)
         p = _softmax((counts @ self.logits / counts.sum())[None] / self.temperature)[0]
@@ -92,14 +91,16 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(buckets, kind), pa.array(counts, kind)], names=["lang", "buckets", "counts"])
 
 
-def fit_language(docs: DataFrame, max_documents: int = 4_000) -> LanguageModel:
-    """Learn from `docs` (doc_id, text, lang), at most `max_documents` of them, those with the smallest hash of their id.
+def fit_language(docs: DataFrame, per_language: int = 1_000) -> LanguageModel:
+    """Learn from `docs` (doc_id, text, lang), about `per_language` of each language, chosen by the hash of their id; all of a rarer one.
 
     Rows without a language or a letter are left out. Without any, the model predicts `und` for all.
     """
     usable = docs.select("doc_id", "text", "lang").where(r"lang is not null and text rlike '\\p{L}'")
-    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).distinct()
-    sample = usable.join(F.broadcast(chosen), "doc_id").select("text", F.col("lang").cast("string").alias("lang"))
+    sizes = docs.where("lang is not null").groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("n"))
+    chosen = usable.join(F.broadcast(sizes), F.col("lang") == F.col("of"))  # one row for each language
+    sample = chosen.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("n") < per_language * 1_000_000)
+    sample = sample.select("text", F.col("lang").cast("string").alias("lang"))
     found = sample.mapInArrow(_features, "lang string, buckets array<int>, counts array<int>").collect()
     if not found:
         return LanguageModel([], np.zeros((BUCKETS, 0)))
@@ -108,7 +109,9 @@ def fit_language(docs: DataFrame, max_documents: int = 4_000) -> LanguageModel:
     y = np.array([languages.index(r["lang"]) for r in found])
     rows = [(np.array(r["buckets"]), np.array(r["counts"]) / sum(r["counts"])) for r in found]
     kept_out = np.arange(len(rows)) % 5 == 4
-    logits = train([r for r, out in zip(rows, kept_out, strict=True) if not out], y[~kept_out], len(languages))
+    taught = np.flatnonzero(~kept_out)
+    taught = np.repeat(taught, np.ceil(LEAST / np.bincount(y[taught], minlength=len(languages))[y[taught]]).astype(int))
+    logits = train([rows[i] for i in taught], y[taught], len(languages))
     model = LanguageModel(languages, logits)
     if kept_out.any():
         z = np.array([shares @ logits[buckets] for (buckets, shares), out in zip(rows, kept_out, strict=True) if out])

@@ -190,18 +190,20 @@ def redact(docs: DataFrame) -> DataFrame:
     Other columns stay as they are, and so do texts without such data. Rows are matched by doc_id; if an id repeats
     with different texts, the rows are told apart by their text.
     """
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = docs.withColumn("row_key", key)
-    found = find_personal_data(keyed.select(F.to_json("row_key").alias("doc_id"), "text")).where("size(spans) > 0")
-    found = found.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("row_id"), F.col("spans").alias("row_spans"))
-    joined = keyed.withColumn("row_id", F.to_json("row_key")).join(found, "row_id", "left")
+    key = F.to_json(F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    # the row travels as one value, so that no column of the caller's can clash with those used here
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), key.alias("key"))
+    found = find_personal_data(packed.select(F.col("key").alias("doc_id"), F.col("doc.text").alias("text"))).where("size(spans) > 0")
+    found = found.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("found"), "spans")
+    joined = packed.join(found, F.col("key") == F.col("found"), "left")
     names = ", ".join(f"'[{k}]'" for k in KINDS)
     # a span that begins inside the one before it is covered by that one's mark
-    clean = f"""aggregate(row_spans, struct('' AS done, 0 AS at),
+    clean = f"""aggregate(spans, struct('' AS done, 0 AS at),
         (a, s) -> if(s.start < a.at, struct(a.done AS done, greatest(a.at, s.end) AS at),
-            struct(concat(a.done, substring(text, a.at + 1, s.start - a.at), array({names})[s.kind]) AS done, s.end AS at)),
-        a -> concat(a.done, substring(text, a.at + 1)))"""
-    return joined.withColumn("text", F.expr(f"if(row_spans is null, text, {clean})")).select(*docs.columns)
+            struct(concat(a.done, substring(doc.text, a.at + 1, s.start - a.at), array({names})[s.kind]) AS done, s.end AS at)),
+        a -> concat(a.done, substring(doc.text, a.at + 1)))"""
+    text = F.expr(f"if(spans is null, doc.text, {clean})").alias("text")
+    return joined.select(*[text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,10 +166,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.mapInArrow(keep, docs.schema)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_features: int = 50_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> ToxicityModel:
     """Learn from labelled documents: `docs` (doc_id, text) and `labels` (doc_id, toxic 0 or 1).
 
-    At most `max_documents` are used, those with the smallest hash of their id and one of each group of copies, and at most `max_features` are kept. Null
+    At most `max_documents` are used, those with the smallest hash of their id and one of each group of copies. Null
     labels are left out; without both labels, every document gets a low score.
     """
     chosen = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -193,21 +193,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
     odds = f"ln((toxic + {prior}) / ({sizes[1]} + 1)) - ln((clean + {prior}) / ({sizes[0]} + 1))"
     error = f"sqrt(1 / (toxic + {prior}) + 1 / (clean + {prior}))"
     known = counts.where("toxic >= 3").selectExpr("feature", f"{odds} AS odds", f"({odds}) / {error} AS z").where("z >= 3.2 and odds >= 1.5")
-    model.weights = {r["feature"]: r["odds"] for r in known.orderBy(F.desc("z"), "feature").limit(max_features).collect()}
+    model.weights = {r["feature"]: r["odds"] for r in known.collect()}
 
     # the rate solves E[exp(rate * score)] = 1 over the words of clean text; the scale is matched to the segments seen there
     clean = score_toxicity(sample.where("toxic = 0"), model).select("n_words", "passages")
     words = clean.agg(F.sum("n_words")).first()[0] or 0
-    tops = [r[0] for r in clean.select(F.explode("passages.score").alias("s")).orderBy(F.desc("s")).limit(max_documents).collect()]
-    heights = np.array([*tops, float(np.median(list(model.weights.values()) or [1.0]))])
+    seen = clean.select(F.explode("passages.score").alias("s")).groupBy(F.round("s", 2).alias("s")).count().collect()  # segments by score, in hundredths
+    heights = np.array([*[r["s"] for r in seen], float(np.median(list(model.weights.values()) or [1.0]))])
+    times = np.array([*[r["count"] for r in seen], 1])
     share = 1 / (words + 1)
     low, high = 1e-3, 20.0
     for _ in range(60):
         model.rate = (low + high) / 2
-        excess = share * np.exp(np.minimum(model.rate * heights, 600)).sum() + np.exp(model.rate * OTHER_WORD) - 1
+        excess = share * (times * np.exp(np.minimum(model.rate * heights, 600))).sum() + np.exp(model.rate * OTHER_WORD) - 1
         low, high = (low, model.rate) if excess > 0 else (model.rate, high)
-    middle = float(np.median(heights))
-    model.scale = float(np.clip((heights >= middle).sum() * share * np.exp(min(model.rate * middle, 50)), 1e-3, 1.0))
+    order = np.argsort(heights)
+    middle = float(heights[order][np.searchsorted(np.cumsum(times[order]), times.sum() / 2)])
+    model.scale = float(np.clip(times[heights >= middle].sum() * share * np.exp(min(model.rate * middle, 50)), 1e-3, 1.0))
 
     scored = score_toxicity(sample, model).select("doc_id", "evidence").join(F.broadcast(chosen), "doc_id")
     x, y = np.array(scored.select("evidence", "toxic").collect(), dtype=float).T

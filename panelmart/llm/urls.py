@@ -61,16 +61,18 @@ def _absolute(url: F.Column, link: F.Column) -> F.Column:
     )
 
 
-def alias_edges(pages: DataFrame) -> DataFrame:
+def alias_edges(pages: DataFrame, same_content: bool = False) -> DataFrame:
     """Edges (u, v) between address keys: each page (url, html) with its canonical link and its refresh target.
 
-    A page without a canonical link is taken as a mirror of all that have the same main content, if that is long enough to tell:
-    the content's own key stands for their common canonical address.
+    With `same_content`, a page without a canonical link is also taken as a mirror of all that have the same main content, if that is
+    long enough to tell: the content's own key stands for their common canonical address.
     """
     canonical = F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
     links = pages.select("url", F.explode(F.array(canonical, refresh)).alias("link")).where("link != ''")
     named = links.select(address_key(F.col("url")).alias("u"), address_key(_absolute(F.col("url"), F.col("link"))).alias("v"))
+    if not same_content:
+        return named.dropna()
     content = F.regexp_extract("html", _CONTENT, 2)
     mirrors = pages.where((canonical == "") & (F.length(content) >= MIRROR_CHARS)).select(
         address_key(F.col("url")).alias("u"), F.xxhash64(F.lit("content"), content).alias("v")
@@ -78,11 +80,13 @@ def alias_edges(pages: DataFrame) -> DataFrame:
     return named.union(mirrors).dropna()
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, redirects: DataFrame | None = None, same_content: bool = False
+) -> DataFrame:
     """Judge each row of `pages` (page_id, url, html): page_id, host, path, rule, verdict and via_alias.
 
     The longest fitting rule decides. Without one, the page is blocked if an alias is blocked by rule and none is allowed by rule, and allowed otherwise.
-    `redirects` may add observed redirects (from_url, to_url). Null and malformed urls have an empty host and path and no alias; repeated rows
+    `redirects` may add observed redirects (from_url, to_url), and `same_content` takes pages of equal content for aliases. Null and malformed urls have an empty host and path and no alias; repeated rows
     are judged alike.
     """
     url = F.col("url")
@@ -93,7 +97,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
         rule = F.when(fits, f"{host}{path}").otherwise(rule)
         verdict = F.when(fits, decision).otherwise(verdict)
     judged = judged.withColumns({"rule": rule, "ruled": verdict})
-    edges = alias_edges(pages)
+    edges = alias_edges(pages, same_content)
     if redirects is not None:
         more = redirects.select(address_key(F.col("from_url")).alias("u"), address_key(F.col("to_url")).alias("v"))
         edges = edges.union(more.dropna())

@@ -39,12 +39,14 @@ def test_rules_and_aliases(spark):
         7: ("z.net", "/c", None, "allow"),
         8: ("x.com", "/de/9", "com/de/", "block"),
         9: ("q.com", "/fr/1", "com/fr/", "allow"),
-        10: ("n.net", "/d", None, "block"),
+        10: ("n.net", "/d", None, "allow"),
         11: ("k.com", "/de/5", "com/de/", "block"),
         12: ("", "", None, "allow"),
         13: ("", "", None, "allow"),
         14: ("x.net", "/e", None, "allow"),
         15: ("org", "", None, "allow"),
     }
+    mirrors = {r.page_id: r.verdict for r in judge_pages(pages, same_content=True).collect()}
+    assert mirrors == {i: "block" if i == 10 else r[3] for i, r in got.items()}
     assert judge_pages(pages).count() == len(rows)
     assert judge_pages(pages.limit(0)).count() == 0
