@@ -28,8 +28,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     dropped = near_duplicate_groups(docs, percent=80).where("not kept").select("doc_id")
     # only rows whose id repeats have their texts compared
     repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated_id"))
-    again = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("repeated_id")), "left_semi").dropDuplicates(["doc_id", "text"])
-    once = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("repeated_id")), "left_anti")
+    again = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["repeated_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    once = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["repeated_id"]), "left_anti")
     return once.unionByName(again).join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
