@@ -30,7 +30,7 @@ from panelmart.session import new_run_dir
 from panelmart.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-LIST_PAIRS = 32  # classes that share a shingle are compared pair by pair up to this many, beyond it with one of them first
+LIST_PAIRS = 256  # classes that share a shingle are compared pair by pair up to this many, beyond it with one of them first
 LIST_GROWTH = 4  # what is left after that is compared pair by pair up to so many times more, and so on
 BANDS, ROWS = 16, 4  # a pair of similarity 0.85 shares no bucket with probability below 1e-5
 
@@ -142,10 +142,8 @@ def _written(rows: DataFrame) -> DataFrame:
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int, most: int) -> tuple[DataFrame, DataFrame | None]:
     """Links (u, v) among the classes that `pairs` (pivot, doc_id) compares with one pivot, and the pairs still to compare.
 
-    Lists of up to `most` classes are settled here.
-
-    In the pairs that are returned, a pivot is the smallest id of its classes. Pivots along a chain of lists therefore ascend, and two similar
-    classes that stay together in such lists are compared at last.
+    Lists of up to `most` classes are settled here. A longer one names the class nearest to the old pivot as its own, with which all others are compared
+    next: two similar classes stay together in some list until it is short enough or both are linked to a pivot.
     """
     around = (
         pairs.join(sets.withColumnRenamed("shingles", "own"), "doc_id")
@@ -186,7 +184,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int, most: int) -> tupl
         return around.where(f"{common} <= apart").select("pivot", F.col("doc_id").alias(name), *own, begin)
 
     far, near = first("common_far", "v"), first("common_near", "u")
-    lists = far.groupBy("pivot", "shingle").agg(F.count("*").alias("size"), F.min("v").alias("next"), F.every("linked_v").alias("all_linked"))
+    lists = far.groupBy("pivot", "shingle").agg(F.count("*").alias("size"), F.min_by("v", F.struct("apart_v", "v")).alias("next"), F.every("linked_v").alias("all_linked"))
     long = lists.where((F.col("size") > most) & ~F.col("all_linked")).select("pivot", "shingle", "next").checkpoint()
     more = None
     if not long.isEmpty():
