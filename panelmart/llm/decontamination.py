@@ -1,8 +1,8 @@
 """Benchmark decontamination: find passages of benchmark items in training documents.
 
-The distinct word windows of the benchmark form a hash set that is broadcast when its
-measured size allows. Every window of every document is looked up in one scan; a hit must
-agree in two independent fingerprints (96 bits together). Only hits and one row per document are shuffled.
+The distinct word windows of the benchmark form a hash set of one bit each, whose size has a fixed bound whatever the
+benchmark's, so it can always be broadcast. Every window of every document is looked up in it in one scan. What it lets through is
+verified against the windows themselves, in two independent fingerprints (96 bits together). Only that and one row per document are shuffled.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from panelmart.sources.tables import read_table
 
 WINDOW_WORDS = 10
 SEPARATORS = r"[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
-BROADCAST_WINDOWS = 2_000_000  # about 100 MB as a hash table; a larger set is joined by shuffle
+CELLS = 1 << 20  # of 64 bits each: at most about 50 MB as a hash table; two million windows let 3 % of others through
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WORDS = words(f"translate(text, '{_UPPER}', '{_LOWER}')", SEPARATORS)
+_CELL = f"h1 & {CELLS - 1}L"
+_BIT = f"shiftleft(1L, int(shiftright(h1, {CELLS.bit_length() - 1}) & 63L))"
 
 
 def _fingerprints(size: str) -> str:
@@ -38,6 +40,11 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFra
     return found.groupBy("size", "h1", "h2").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
 
 
+def window_bits(known: DataFrame) -> DataFrame:
+    """The hash set of the windows in `known`: cell, and the bits set in it. It has at most CELLS rows."""
+    return known.groupBy(F.expr(_CELL).alias("cell")).agg(F.expr(f"bit_or({_BIT})").alias("bits"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """One row for each row of `docs` (doc_id, text): doc_id, n_words, hit_words, items.
 
@@ -47,14 +54,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS)
     """
     known = benchmark_windows(benchmark, size).checkpoint()
     lengths = sorted(r["size"] for r in known.select("size").distinct().collect())  # at most `size` values
-    if known.count() <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
     scanned = f"concat({', '.join(_fingerprints(str(n)) for n in lengths or [size])})"
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     rows = rows.select("row", "doc_id", F.expr(let("w", _WORDS, f"struct(size(w) AS n_words, {scanned} AS windows)")).alias("d"))
     each = rows.select("row", "doc_id", "d.n_words", F.posexplode_outer("d.windows").alias("k", "window"))
-    each = each.select("row", "doc_id", "n_words", "k", "window.*")
-    hits = each.join(known, ["size", "h1", "h2"], "left").where("items is not null or k = 0 or k is null")
+    each = each.select("row", "doc_id", "n_words", "k", "window.*").withColumn("cell", F.expr(_CELL))
+    each = each.join(F.broadcast(window_bits(known)), "cell", "left").withColumn("likely", F.expr(f"coalesce(bits & {_BIT}, 0L) != 0"))
+    # the first row of a document stays for its other columns; where it can't match, its key is its own, so that equal texts spread
+    likely = each.where("likely or k = 0 or k is null").selectExpr(
+        "row", "doc_id", "n_words", "start", "if(likely, size, 0) AS size", "if(likely, h1, row) AS h1", "if(likely, h2, 0) AS h2"
+    )
+    hits = likely.join(known, ["size", "h1", "h2"], "left")
     found = F.collect_list(F.when(F.col("items").isNotNull(), F.struct("start", "size", "items"))).alias("hits")
     return hits.groupBy("row", "doc_id", "n_words").agg(found).selectExpr(
         "doc_id",

@@ -23,6 +23,7 @@ SENTENCES = {
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
+    "bsd-advert": "all advertising materials mentioning features or use of this software must display the following acknowledgement",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v",
     "mpl2-copy": "if a copy of the mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0",
@@ -40,24 +41,50 @@ SENTENCES = {
     "epl-terms": "the accompanying program is provided under the terms of this eclipse public license agreement",
     "cc0-title": "cc0 1 0 universal",
     "cc0-advice": "creative commons corporation is not a law firm and does not provide legal services",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions",
+    "zlib-notice": "this notice may not be removed or altered from any source distribution",
+    "mpl11-notice": "the contents of this file are subject to the mozilla public license version 1 1 the license",
+    "mpl11-title": "mozilla public license version 1 1",
+    "mpl11-contributor": "contributor means each entity that creates or contributes to the creation of modifications",
+    "gpl1-title": "gnu general public license version 1 february 1989",
+    "lgpl2-title": "gnu library general public license version 2 june 1991",
+    "gfdl12-title": "gnu free documentation license version 1 2 november 2002",
+    "gfdl13-title": "gnu free documentation license version 1 3 3 november 2008",
+    "artistic-intent": "the intent of this document is to state the conditions under which a package may be copied such that the copyright holder maintains some semblance of artistic control over the development of the package while giving the users of the package the right to use and distribute the package in a more or less customary fashion plus the right to make reasonable modifications",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
+#: Sentences that name a holder or vary in a few words, as patterns over the normalised sentence.
+WORDINGS = {
+    "bsd-names": "^(?:neither |nor )?the names? .*may (?:not )?be used to endorse or promote products derived from this software without .*permission",
+    "bsd-advert": "^all advertising materials mentioning features or use of this software must display the following acknowledge?ment",
+    "isc-grant": "^permission to use copy modify and (?:or )?distribute this software (?:and its documentation )?for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies$",
+}
+
 #: Licence, kind, and the sentences that must follow each other.
 RULES = (
     ("Apache-2.0", "permissive", ("apache-comply", "apache-basis")),
     ("MIT", "permissive", ("mit-grant", "mit-notice")),
     ("ISC", "permissive", ("isc-grant",)),
+    ("BSD-4-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advert", "bsd-names")),
     ("BSD-3-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MPL-2.0", "copyleft", ("mpl-notice", "mpl2-copy")),
+    ("MPL-1.1", "copyleft", ("mpl11-notice",)),
+    ("MPL-1.1", "copyleft", ("mpl11-title", "mpl11-contributor")),
+    ("Zlib", "permissive", ("zlib-grant", "zlib-notice")),
+    ("Artistic-1.0", "permissive", ("artistic-intent",)),
     ("all-rights-reserved", "restricted", ("rights-reserved",)),
     ("Apache-2.0", "permissive", ("apache-title",)),
+    ("GPL-1.0", "copyleft", ("gpl1-title",)),
     ("GPL-2.0", "copyleft", ("gpl2-title",)),
     ("GPL-3.0", "copyleft", ("gpl3-title",)),
+    ("LGPL-2.0", "copyleft", ("lgpl2-title",)),
     ("LGPL-2.1", "copyleft", ("lgpl21-title",)),
     ("LGPL-3.0", "copyleft", ("lgpl3-title",)),
     ("AGPL-3.0", "copyleft", ("agpl3-title",)),
+    ("GFDL-1.2", "copyleft", ("gfdl12-title",)),
+    ("GFDL-1.3", "copyleft", ("gfdl13-title",)),
     ("MPL-2.0", "copyleft", ("mpl2-title", "mpl2-contributor")),
     ("EPL-1.0", "copyleft", ("epl1-title", "epl-terms")),
     ("EPL-2.0", "copyleft", ("epl2-title", "epl-terms")),
@@ -117,7 +144,7 @@ for _name, _kind, _ in TITLES:
     RULES += ((_name, _kind, (f"under-{_name}",)),)
 
 #: A text without any of these words, and without _UNDER, holds no licence. Each is one word, as blanks and line ends vary.
-HINTS = ("licen", "permission", "permitted", "redistribution", "reserved", "unencumbered", "cc0")
+HINTS = ("licen", "permission", "permitted", "redistribution", "reserved", "unencumbered", "cc0", "artistic")
 
 _VERBS = "(?:licensed|released|distributed|available|published|provided|offered|shared|covered)"
 _UNDER = rf"{_VERBS}[^\\p{{L}}\\p{{N}}]+under[^\\p{{L}}\\p{{N}}]"
@@ -142,15 +169,22 @@ def _name_license(sentence: str) -> str:
     return f"if({sentence} rlike '{_OPENING}', coalesce(element_at(map({titles}), trim({title})), {sentence}), {sentence})"
 
 
+def _standard_wording(sentence: str) -> str:
+    """`sentence`, or the known sentence of which it is another wording."""
+    cases = " ".join(f"WHEN {sentence} rlike '{pattern}' THEN '{SENTENCES[i]}'" for i, pattern in WORDINGS.items())
+    return f"CASE {cases} ELSE {_name_license(sentence)} END"
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licences in each row of `docs` (doc_id, text): doc_id, sentence_ids (in order), licenses (sorted) and kinds (sorted).
 
     Sentences end at their punctuation, whether they are wrapped over lines or a line ends them; both readings are tried. Of two rules that fit, one whose
-    sentences begin the other's is left out. Null and empty texts have none; repeated rows are scanned alike.
+    sentences begin the other's is left out. "All rights reserved" beside the text of a licence is part of its copyright line and counts only
+    without one, or beside a mere statement such as 'licensed under'. Null and empty texts have none; repeated rows are scanned alike.
     """
     known = ", ".join(f"'{s}'" for s in SENTENCES.values())
     names = ", ".join(f"'{s}', '{i}'" for i, s in SENTENCES.items())
-    read = lambda pieces: f"transform(filter(transform(transform({pieces}, p -> {_CLEAN}), s -> {_name_license('s')}), s -> s in ({known})), s -> element_at(map({names}), s))"
+    read = lambda pieces: f"transform(filter(transform(transform({pieces}, p -> {_CLEAN}), s -> {_standard_wording('s')}), s -> s in ({known})), s -> element_at(map({names}), s))"
     wrapped = read(rf"split(text, '{_SENTENCE_END}|\\n\\s*\\n')")
     lines = read(rf"split(text, '{_SENTENCE_END}|\\n')")
     hinted = " or ".join(f"contains(lower(text), '{h}')" for h in HINTS) + f" or lower(text) rlike '{_UNDER}'"
@@ -160,9 +194,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         follow = "".join(f"<{i}>" for i in ids)
         longer = [other for _, _, other in RULES if other[: len(ids)] == ids and len(other) > len(ids)]
         fits = f"exists(q, x -> contains(x, '{follow}')" + "".join(f" and not contains(x, '{''.join(f'<{i}>' for i in o)}')" for o in longer) + ")"
-        rows.append(f"if({fits}, struct('{name}' AS name, '{kind}' AS kind), null)")
+        rows.append(f"if({fits}, struct('{name}' AS name, '{kind}' AS kind, {str(ids != ("rights-reserved",) and not ids[0].startswith("under-")).lower()} AS is_text), null)")
     joined = "transform(r, x -> concat('<', array_join(x, '><'), '>'))"
     found = let("q", joined, f"filter(array({', '.join(rows)}), x -> x is not null)")
+    found = let("f", found, "filter(f, x -> x.name != 'all-rights-reserved' or not exists(f, y -> y.is_text))")
     longest = "if(size(r[0]) >= size(r[1]), r[0], r[1])"
     result = let("r", both, f"struct({longest} AS sentence_ids, {found} AS found)")
     scanned = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("doc_id", F.expr(result).alias("r"))

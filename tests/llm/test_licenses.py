@@ -90,3 +90,66 @@ def test_usual_openings_and_titles(spark):
         "If it is licensed under the MIT License you may copy it.": None,
     }
     assert dict(zip(want, licenses_of(spark, want), strict=True)) == {t: [name] if name else [] for t, name in want.items()}
+
+
+BSD3 = """Copyright (c) 2009, Jo Doe, The Example Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification,
+are permitted provided that the following conditions are met:
+
+ * Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+ * Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+ * Neither the name of the Example Authors nor the names of its contributors
+   may be used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""
+ISC = """Copyright (c) 2001 Jo Doe. All rights reserved.
+
+Permission to use, copy, modify, and distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+ZLIB = """This software is provided 'as-is', without any express or implied
+warranty.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not
+   claim that you wrote the original software.
+2. Altered source versions must be plainly marked as such.
+3. This notice may not be removed or altered from any source distribution.
+"""
+MPL11 = """The contents of this file are subject to the Mozilla Public License Version
+1.1 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at
+http://www.mozilla.org/MPL/
+"""
+
+
+def test_wordings_that_name_a_holder_or_vary(spark):
+    third = BSD3.index(" * Neither")
+    advert = " * All advertising materials mentioning features or use of this software must\n   display the following acknowledgement: This product includes software by Jo Doe.\n"
+    want = {
+        BSD3: "BSD-3-Clause",
+        BSD3[:third]: "BSD-2-Clause",
+        BSD3[:third] + advert + BSD3[third:]: "BSD-4-Clause",
+        BSD3[:third] + " * The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.": "BSD-3-Clause",
+        BSD3.replace("Example Authors nor", "Example, Inc. nor"): "BSD-3-Clause",
+        ISC: "ISC",
+        ISC.replace("and distribute", "and/or distribute"): "ISC",
+        ZLIB: "Zlib",
+        MPL11: "MPL-1.1",
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\n Copyright (C) 1991": "LGPL-2.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id bigint, text string")
+    got = sorted(scan_licenses(docs).collect(), key=lambda r: r.doc_id)
+    assert [r.licenses for r in got] == [[name] for name in want.values()]
+    assert all("restricted" not in r.kinds for r in got)
