@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.functions import fraction_to_percent
-from panelmart.operators import backtest, correlation, crossstate, curated, earnings, events, joins, model, modeling, quality, series, vintage
+from panelmart.operators import backtest, correlation, crossstate, curated, drivers, earnings, events, joins, model, modeling, quality, series, vintage
 from panelmart.sources import read_earnings, read_panel_files, read_state_daily, read_state_events
 from panelmart.operators.quantiles import rank_bounded_percentiles
 from panelmart.sources.states import resolve_state, state_dimension
@@ -405,6 +405,11 @@ def unknown_state_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_state_rows(read_state_daily(spark, data_dir))
 
 
+def sector_income_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each income band moves with each industry, beyond what sets states or dates apart."""
+    return drivers.industry_drivers(curated.curated_panel(vintage_candidates(spark, data_dir)))
+
+
 # -- recovery models ---------------------------------------------------------------------------------------
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from panelmart.plans import analytics, checked, curated, dashboard, ingest, publish, summaries, versions
+from panelmart.plans import analytics, checked, curated, dashboard, ingest, publish, summaries, versions, withdrawal
+from panelmart.streaming import deliveries
 from panelmart.streaming import panel as streams
 
 JOBS = {
@@ -56,6 +57,7 @@ JOBS = {
     "state_rank_by_date": analytics.state_rank_by_date,
     "quarter_pivot": analytics.quarter_pivot,
     "sector_income_correlation": analytics.sector_income_correlation,
+    "sector_income_drivers": analytics.sector_income_drivers,
     "state_pair_correlation": analytics.state_pair_correlation,
     "band_recovery_breadth": analytics.band_recovery_breadth,
     "approx_band_quantiles": analytics.approx_band_quantiles,
@@ -85,6 +87,7 @@ JOBS = {
     "publication_lag": analytics.publication_lag,
     "range_violation_quarantine": checked.range_violation_quarantine,
     "incremental_file_load": ingest.incremental_file_load,
+    "delivery_withdrawal": withdrawal.delivery_withdrawal,
     "panel_upsert_merge": ingest.panel_upsert_merge,
     "star_schema_load": publish.star_schema_load,
     "star_version_publish": versions.star_version_publish,
@@ -92,6 +95,7 @@ JOBS = {
     "create_only_write": publish.create_only_write,
     "partitioned_fact_write": publish.partitioned_fact_write,
     "stream_panel_ingest": streams.stream_panel_ingest,
+    "stream_complete_deliveries": deliveries.stream_complete_deliveries,
     "stream_dedup_rows": streams.stream_dedup_rows,
     "stream_quarantine": streams.stream_quarantine,
     "stream_threshold_alerts": streams.stream_threshold_alerts,

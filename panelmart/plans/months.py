@@ -17,6 +17,7 @@ from panelmart.plans.ledger import FileLedger
 from panelmart.session import read_or_empty
 
 _MARKS = T.StructType().add("run_id", "string").add("seq", "long").add("month", "integer").add("source", "string")
+_FILES = T.StructType().add("file_id", "long").add("withdrawn", "boolean").add("run_id", "string")
 
 
 class MonthLedger(FileLedger):
@@ -39,13 +40,22 @@ class MonthLedger(FileLedger):
             data, newest = data.where(F.col("month").isin(months)), newest.where(F.col("month").isin(months))
         return data.join(F.broadcast(newest), ["month", "run_id"], "left_semi").select(*self.schema.fieldNames())
 
+    def withdrawn_files(self) -> DataFrame:
+        """file_id of every delivery taken back out of the table."""
+        files = read_or_empty(self.spark, self.files_path, _FILES)
+        return files.where("withdrawn").join(self.commits(), "run_id", "left_semi").select("file_id").distinct()
+
     def replace(self, rows: DataFrame, months: list[int], files: DataFrame | None = None, source: dict[int, str] | None = None) -> None:
-        """Make `rows` the content of `months`, and record the delivered `files` that went into them, in one step."""
+        """Make `rows` the content of `months`, and record the delivered `files` that went into them, in one step.
+
+        `files` has file_id, and may have withdrawn: true for those taken back out.
+        """
         seq, run_id = self.next_seq(), f"run-{uuid.uuid4().hex[:16]}"  # never mistaken for a number
         dated = rows.select(*self.schema.fieldNames(), month_index("date").alias("month"))
         dated.repartition("month").write.partitionBy("month").mode("errorifexists").parquet(f"{self.data_path}/run_id={run_id}")
         if files is not None:
-            files.select(F.col("file_id").cast("long")).write.mode("errorifexists").parquet(f"{self.files_path}/run_id={run_id}")
+            withdrawn = F.col("withdrawn") if "withdrawn" in files.columns else F.lit(False).alias("withdrawn")
+            files.select(F.col("file_id").cast("long"), withdrawn).write.mode("errorifexists").parquet(f"{self.files_path}/run_id={run_id}")
         held = [(seq, m, (source or {}).get(m)) for m in months] or [(seq, None, None)]
         marks = self.spark.createDataFrame(held, "seq bigint, month int, source string")
         marks.coalesce(1).write.mode("errorifexists").parquet(f"{self.commit_path}/run_id={run_id}")

@@ -724,3 +724,20 @@ eligible AS (
 chosen AS (SELECT * FROM eligible QUALIFY row_number() OVER (PARTITION BY statefips, event_date, event ORDER BY spread, other) <= 5)
 SELECT e.statefips, e.event_date, e.event, coalesce(list_sort(list(c.other) FILTER (WHERE c.other IS NOT NULL)), []) AS matched, avg(c.moved) AS effect
 FROM ne e LEFT JOIN chosen c USING (statefips, event_date, event) GROUP BY ALL"""
+
+_DIFFERS = " + ".join(f"CAST(l.{c} IS DISTINCT FROM a.{c} AS INTEGER)" for c in _MEASURES.split(", "))
+
+DELIVERY_WITHDRAWAL_SQL = f"""WITH {LATEST_CTES},
+faulty AS (SELECT file_id FROM ({FILE_RECONCILIATION_SQL}) WHERE status IN ('short', 'over')),
+after_all AS (
+  SELECT * FROM cand WHERE file_id NOT IN (SELECT file_id FROM faulty)
+  QUALIFY row_number() OVER (PARTITION BY statefips, date
+    ORDER BY published_at DESC NULLS LAST, received_at DESC NULLS LAST, file_id DESC, line_no DESC) = 1
+)
+SELECT l.statefips, l.date, l.file_id AS old_file_id, a.file_id AS new_file_id, a.file_id IS NULL AS removed, {_DIFFERS} AS changed_measures
+FROM latest l LEFT JOIN after_all a ON l.statefips = a.statefips AND l.date = a.date
+WHERE l.file_id IN (SELECT file_id FROM faulty)"""
+
+STREAM_COMPLETE_DELIVERIES_SQL = f"""SELECT i.row_id, s.file_id, i.* EXCLUDE (row_id)
+FROM ({STREAM_PANEL_INGEST_SQL}) i JOIN (SELECT DISTINCT row_id, file_id FROM state_daily) s USING (row_id)
+WHERE s.file_id IN (SELECT file_id FROM ({FILE_RECONCILIATION_SQL}) WHERE landed_rows >= declared_rows)"""

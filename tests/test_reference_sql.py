@@ -2,7 +2,8 @@
 
 import pytest
 
-from panelmart.plans import analytics, checked, curated, ingest, publish, reference_sql
+from panelmart.plans import analytics, checked, curated, ingest, publish, reference_sql, withdrawal
+from panelmart.streaming import deliveries
 from panelmart.streaming import panel as streams
 from tests.compare import assert_same_rows, duck
 
@@ -80,6 +81,8 @@ JOBS = {
     "STATE_BAND_GAP_RANKING": analytics.state_band_gap_ranking,
     "EVENT_MATCHED_EFFECT": analytics.event_matched_effect,
     "STREAM_PANEL_INGEST": streams.stream_panel_ingest,
+    "DELIVERY_WITHDRAWAL": withdrawal.delivery_withdrawal,
+    "STREAM_COMPLETE_DELIVERIES": deliveries.stream_complete_deliveries,
     "STREAM_QUARANTINE": streams.stream_quarantine,
     "STREAM_THRESHOLD_ALERTS": streams.stream_threshold_alerts,
     "STREAM_FILE_PROGRESS": streams.stream_file_progress,
