@@ -22,6 +22,11 @@ from panelmart.streaming.panel import FILES_PER_TRIGGER, LANDED_SCHEMA, first_la
 _COUNTS = T.StructType().add("file_id", "long").add("records", "long").add("batch", "long")
 
 
+def records_by_delivery(records: DataFrame) -> DataFrame:
+    """file_id and its number of records, in one partition. Only the finished counts are brought together; coalesce(1) would also do the counting in one task."""
+    return records.groupBy("file_id").agg(F.count("*").alias("records")).repartition(1)
+
+
 def _landed(spark: SparkSession, work_dir: str, manifest: DataFrame) -> tuple[DataFrame, int]:
     """file_id, declared_rows and landed_rows of every delivery so far, and the last micro-batch counted (-1 without one)."""
     counts = read_or_empty(spark, f"{work_dir}/counts", _COUNTS)
@@ -59,8 +64,7 @@ def stream_complete_deliveries(
         if is_complete(session, counts):  # a replay: readers may be using it already
             return
         batch.select("row_id", "file_id", *model.fact_columns(NATIONAL)).write.mode("overwrite").parquet(records)
-        found = session.read.parquet(records).groupBy("file_id").agg(F.count("*").alias("records"))
-        found.coalesce(1).write.mode("overwrite").parquet(counts)
+        records_by_delivery(session.read.parquet(records)).write.mode("overwrite").parquet(counts)
 
     stream = first_landings(read_landed_stream(spark, landing_dir, files_per_trigger))
     stream.writeStream.foreachBatch(append).option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start().awaitTermination()

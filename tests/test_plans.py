@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelmart.plans import analytics
+from panelmart.spec import MEASURE_COLUMNS
+from panelmart.streaming import deliveries
 
 
 def _plan(df):
@@ -74,3 +77,23 @@ def test_exact_percentiles_do_not_need_exchange_reuse(spark, small):
         assert {tuple(r) for r in analytics.earnings_percentiles(spark, small).collect()} == want
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def _landed(spark, rows):
+    """Made-up landed records: `rows` of them, every tenth landed twice."""
+    ids = spark.range(rows).unionByName(spark.range(0, rows, 10))
+    day = [F.lit(2021).alias("year"), F.lit(3).alias("month"), (F.col("id") % 28 + 1).cast("int").alias("day")]
+    keys = [F.col("id").alias("row_id"), (F.col("id") % 7).alias("file_id"), F.col("id").cast("int").alias("line_no"), *day, F.lit(51).alias("statefips")]
+    return ids.select(*keys, *[(F.col("id") % 5 / 10).cast("float").alias(m) for m in MEASURE_COLUMNS])
+
+
+def _files(spark):
+    times = [F.timestamp_seconds(F.col("id") * 86400).cast("timestamp_ntz").alias(c) for c in ("published_at", "received_at")]
+    return spark.range(7).select(F.col("id").alias("file_id"), *times)
+
+
+def test_deliveries_are_counted_in_many_tasks(spark):
+    counts = deliveries.records_by_delivery(_landed(spark, 500))
+    assert "Coalesce" not in _plan(counts)
+    assert counts.rdd.getNumPartitions() == 1
+    assert sum(r.records for r in counts.collect()) == 550
