@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from panelmart.operators import vintage
 from panelmart.plans import analytics
 from panelmart.spec import MEASURE_COLUMNS
 from panelmart.streaming import deliveries
@@ -92,6 +93,13 @@ def _files(spark):
     return spark.range(7).select(F.col("id").alias("file_id"), *times)
 
 
+def test_revision_history_shuffles_candidates_once(spark):
+    history = vintage.revision_history(vintage.vintage_candidates(_landed(spark, 500), _files(spark)))
+    plan = _plan(history)
+    assert plan.count("Exchange hashpartitioning(statefips") == 1
+    assert "ExistingRDD" not in plan
+
+
 def test_deliveries_are_counted_in_many_tasks(spark):
     counts = deliveries.records_by_delivery(_landed(spark, 500))
     assert "Coalesce" not in _plan(counts)

@@ -124,6 +124,8 @@ def test_revision_history_over_slices(spark, odd):
         spark.read.parquet(f"{odd}/state_daily.parquet"), spark.read.parquet(f"{odd}/panel_files.parquet")
     )
     assert_same_rows(vintage.revision_history(cand), duck(odd, reference_sql.REVISION_HISTORY_SQL))
+    for most in (0, 2):  # all states and days over slices, then only those restated often
+        assert_same_rows(vintage.revision_history(cand, most), duck(odd, reference_sql.REVISION_HISTORY_SQL))
 
 
 def test_late_file_report_sliced_path(spark, odd):
