@@ -100,6 +100,15 @@ def test_revision_history_shuffles_candidates_once(spark):
     assert "ExistingRDD" not in plan
 
 
+def test_landed_copies_are_dropped_after_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(vintage, "RECORDS_PER_TASK", 40)
+    once = vintage.landing_dedup(_landed(spark, 500))
+    plan = _plan(once)
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
+    assert once.rdd.getNumPartitions() == 14  # 550 rows, at most about 40 in each
+    assert sorted(r.row_id for r in once.collect()) == list(range(500))
+
+
 def test_deliveries_are_counted_in_many_tasks(spark):
     counts = deliveries.records_by_delivery(_landed(spark, 500))
     assert "Coalesce" not in _plan(counts)
