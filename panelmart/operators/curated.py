@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,16 +49,18 @@ def rejected_values(state_daily: DataFrame) -> DataFrame:
     A record without a known state or a real date is one row with a NULL measure; otherwise each NaN or impossible value is
     one. Missing values are no fault of the record.
     """
-    records = landing_dedup(state_daily)
     key_fault = (
         F.when(F.col("statefips").isNull(), "no_state").when(~in_state_dimension("statefips"), "unknown_state").when(panel_date().isNull(), "bad_date")
     )
+    faulty = {m: F.col(m).isNotNull() & ~plausible(m) for m in MEASURE_COLUMNS}
     values = [
         F.when(
-            key_fault.isNull() & F.col(m).isNotNull() & ~plausible(m),
+            key_fault.isNull() & faulty[m],
             F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.when(F.isnan(m), "not_a_number").otherwise("out_of_range").alias("reason")),
         )
         for m in MEASURE_COLUMNS
     ]
     record = F.when(key_fault.isNotNull(), F.struct(F.lit(None).cast("string").alias("measure"), F.lit(None).cast("float").alias("value"), key_fault.alias("reason")))
+    # Copies of a record are identical, so that only the records with a fault need de-duplication.
+    records = landing_dedup(state_daily.where(reduce(or_, faulty.values(), key_fault.isNotNull())))
     return records.select("row_id", "file_id", "line_no", F.inline(F.array_compact(F.array(record, *values))))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from panelmart.operators import vintage
+from panelmart.operators import curated, vintage
 from panelmart.plans import analytics
 from panelmart.spec import MEASURE_COLUMNS
 from panelmart.streaming import deliveries
@@ -109,6 +109,14 @@ def test_landed_copies_are_dropped_after_the_shuffle(spark, monkeypatch):
     assert sorted(r.row_id for r in once.collect()) == list(range(500))
 
 
+def test_only_faulty_records_are_deduplicated_for_the_quarantine(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(curated, "landing_dedup", lambda rows: seen.append(rows.count()) or vintage.landing_dedup(rows))
+    landed = _landed(spark, 500).withColumn("emp_combined", F.when(F.col("row_id") == 20, 3.0).otherwise(F.col("emp_combined")).cast("float"))
+    assert [(r.row_id, r.measure, r.reason) for r in curated.rejected_values(landed).collect()] == [(20, "emp_combined", "out_of_range")]
+    assert seen == [2]
+
+
 def test_deliveries_are_counted_in_many_tasks(spark):
     counts = deliveries.records_by_delivery(_landed(spark, 500))
     assert "Coalesce" not in _plan(counts)
