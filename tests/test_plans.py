@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from panelmart.operators import curated, vintage
+from panelmart.operators import curated, quality, vintage
 from panelmart.plans import analytics
 from panelmart.spec import MEASURE_COLUMNS
 from panelmart.streaming import deliveries
@@ -122,3 +122,8 @@ def test_deliveries_are_counted_in_many_tasks(spark):
     assert "Coalesce" not in _plan(counts)
     assert counts.rdd.getNumPartitions() == 1
     assert sum(r.records for r in counts.collect()) == 550
+
+
+def test_publication_lag_drops_copies_after_the_shuffle(spark):
+    plan = _plan(quality.publication_lag(_landed(spark, 500), _files(spark)))
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(row_id") :].split("Range")[0]
