@@ -127,3 +127,8 @@ def test_deliveries_are_counted_in_many_tasks(spark):
 def test_publication_lag_drops_copies_after_the_shuffle(spark):
     plan = _plan(quality.publication_lag(_landed(spark, 500), _files(spark)))
     assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(row_id") :].split("Range")[0]
+
+
+def test_quality_report_drops_copies_after_the_shuffle(spark):
+    plan = _plan(quality.panel_quality_report(_landed(spark, 500)))
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(row_id") :]
