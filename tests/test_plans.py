@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from panelmart.operators import curated, quality, vintage
+from panelmart.operators import curated, pending, quality, vintage
 from panelmart.plans import analytics
 from panelmart.spec import MEASURE_COLUMNS
 from panelmart.streaming import deliveries
@@ -117,6 +117,16 @@ def test_only_faulty_records_are_deduplicated_for_the_quarantine(spark, monkeypa
     assert seen == [2]
 
 
+def test_landed_rows_are_merged_before_the_join_with_pending_ones(spark):
+    landed = vintage.vintage_candidates(_landed(spark, 500), _files(spark))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(pending.pending_impact(landed, landed.where("line_no > 400")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "LeftSemi" not in plan
+
+
 def test_deliveries_are_counted_in_many_tasks(spark):
     counts = deliveries.records_by_delivery(_landed(spark, 500))
     assert "Coalesce" not in _plan(counts)
