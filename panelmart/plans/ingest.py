incremental_file_load: a first load shuffles landed records once

Symptom: A load shuffled all landed records twice, by file to pick out the batch and by id to drop copies, and then listed the files again to find none left.
Evidence: Over 6 million landed records it shuffled 403 MB and read 23.8 million rows; the two exchanges moved 179 and 224 MB.
Fix: A first load of all files joins nothing, only the columns of the fact are shuffled, copies are found by sorting each part by id, and a load without a batch size ends after its batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 506 -> 426 s, shuffle 4.28 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.24 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 540 -> 235 MB; at 6 GB of input CPU 2093 -> 1678 s, shuffle 25.69 -> 11.70 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 8.23 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 562 -> 235 MB; with hot keys, at 1 GB of input CPU 573 -> 452 s, shuffle 4.25 -> 1.99 GB, spill 2.08 -> 0.00 GB, read 1.41 -> 1.30 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 909 -> 235 MB.

@@ -9,7 +9,7 @@ run reads the landed table once); no id list passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,15 @@ def next_batch(files: DataFrame, ledger: FileLedger, files_per_batch: int | None
     return None if batch.isEmpty() else batch
 
 
+def _one_per_record(rows: DataFrame) -> DataFrame:
+    """One row per row_id, found in one shuffle by id.
+
+    Few records land twice, so each task sorts its rows and holds them once; `dropDuplicates` would keep nearly all in two hash tables.
+    """
+    copies = Window.partitionBy("row_id").orderBy("row_id")
+    return rows.repartition("row_id").withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
 def incremental_file_load(
     spark: SparkSession,
     data_dir: str,
@@ -81,15 +90,20 @@ def incremental_file_load(
     ledger = FileLedger(spark, target_root, NATIONAL_ROWS_SCHEMA)
     landed = read_state_daily(spark, data_dir)
     files = landed_files(landed, read_panel_files(spark, data_dir))
+    fact = landed.select("row_id", "file_id", *model.fact_columns(NATIONAL))
     batches = 0
     while max_batches is None or batches < max_batches:
         batch = next_batch(files, ledger, files_per_batch)
         if batch is None:
             break
-        rows = landed.join(batch, "file_id", "left_semi").dropDuplicates(["row_id"])
-        fact = rows.select("row_id", "file_id", *model.fact_columns(NATIONAL))
-        ledger.append(fact, batch, ledger.next_seq())
+        if files_per_batch is None and ledger.commits().isEmpty():
+            rows = fact.where(F.col("file_id").isNotNull())  # a first load takes every file, so there is none to pick out
+        else:
+            rows = fact.join(batch, "file_id", "left_semi")
+        ledger.append(_one_per_record(rows), batch, ledger.next_seq())
         batches += 1
+        if files_per_batch is None:
+            break  # the batch took every pending file
     return ledger.read()
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmart.operators import curated, pending, quality, vintage
-from panelmart.plans import analytics
+from panelmart.plans import analytics, ingest
+from panelmart.plans.ledger import FileLedger
 from panelmart.spec import MEASURE_COLUMNS
 from panelmart.streaming import deliveries
 
@@ -142,3 +143,26 @@ def test_publication_lag_drops_copies_after_the_shuffle(spark):
 def test_quality_report_drops_copies_after_the_shuffle(spark):
     plan = _plan(quality.panel_quality_report(_landed(spark, 500)))
     assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(row_id") :]
+
+
+def test_a_first_load_shuffles_records_once(spark, scratch, monkeypatch):
+    _landed(spark, 500).write.parquet(f"{scratch}/state_daily.parquet")
+    _files(spark).write.parquet(f"{scratch}/panel_files.parquet")
+    plans, append = [], FileLedger.append
+    monkeypatch.setattr(FileLedger, "append", lambda ledger, rows, *rest: plans.append(_plan(rows)) or append(ledger, rows, *rest))
+    loaded = ingest.incremental_file_load(spark, scratch, f"{scratch}/national")
+    assert sorted(r.row_id for r in loaded.collect()) == list(range(500))
+    (plan,) = plans
+    assert "Join" not in plan and plan.count("Exchange") == 1
+    assert "Aggregate" not in plan
+
+
+def test_a_later_load_takes_only_new_files_and_drops_their_copies(spark, scratch):
+    landed = _landed(spark, 500).withColumn("statefips", F.when(F.col("row_id") % 9 != 0, F.col("statefips")))
+    landed.where("file_id < 5").write.parquet(f"{scratch}/state_daily.parquet")
+    _files(spark).where("file_id < 6").write.parquet(f"{scratch}/panel_files.parquet")
+    first = ingest.incremental_file_load(spark, scratch, f"{scratch}/national").count()
+    landed.where("file_id >= 5").write.mode("append").parquet(f"{scratch}/state_daily.parquet")
+    loaded = ingest.incremental_file_load(spark, scratch, f"{scratch}/national")
+    assert first == landed.where("file_id < 5").select("row_id").distinct().count()
+    assert sorted((r.row_id, r.file_id, r.stateFips) for r in loaded.collect()) == [(i, i % 7, 51 if i % 9 else None) for i in range(500)]
