@@ -111,13 +111,16 @@ def quarantine_reason():
 def stream_quarantine(spark: SparkSession, landing_dir: str, work_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Route good records to the fact and bad ones, with a reason, to a quarantine; row_id and reason."""
     base = _dirs(spark, "stream-quarantine", work_dir)
-    rows = read_landed_stream(spark, landing_dir, files_per_trigger).withColumn("reason", quarantine_reason())
+    landed = read_landed_stream(spark, landing_dir, files_per_trigger).withColumn("reason", quarantine_reason())
+    # Only a bad record goes on whole; of a good one, just its row of the fact is shuffled and kept for the writes.
+    whole = F.when(F.col("reason").isNotNull(), F.struct(*LANDED_COLUMNS)).alias("record")
+    rows = landed.select("row_id", *model.fact_columns(NATIONAL), "reason", whole)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # read by both writes
         good, bad = batch.where(F.col("reason").isNull()), batch.where(F.col("reason").isNotNull())
-        good.select("row_id", *model.fact_columns(NATIONAL)).write.mode("overwrite").parquet(f"{base}/fact/batch={batch_id}")
-        bad.select(*LANDED_COLUMNS, "reason").write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch_id}")
+        good.drop("reason", "record").write.mode("overwrite").parquet(f"{base}/fact/batch={batch_id}")
+        bad.select("record.*", "reason").write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch_id}")
         batch.unpersist()
 
     _run(first_landings(rows).writeStream.foreachBatch(route), f"{base}/_checkpoint")

@@ -8,6 +8,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from panelmart.operators import model
 from panelmart.plans import analytics
 from panelmart.streaming import panel as streams
 
@@ -34,6 +35,28 @@ def test_quarantine_restart(spark, odd, scratch):
     assert a == b == spark.read.parquet(f"{odd}/state_daily.parquet").select("row_id").distinct().count()
 
 
+def test_quarantine_carries_only_bad_records_whole(spark, odd, scratch, monkeypatch):
+    carried, first_landings = [], streams.first_landings
+    monkeypatch.setattr(streams, "first_landings", lambda rows: carried.append(rows.columns) or first_landings(rows))
+    streams.stream_quarantine(spark, odd, scratch)
+    fact = ["row_id", *[f.name for f in model.income_fact(spark.read.parquet(f"{odd}/state_daily.parquet")).schema]]
+    assert carried == [[*fact, "reason", "record"]]
+    landed = spark.read.parquet(f"{odd}/state_daily.parquet").dropDuplicates(["row_id"]).withColumn("reason", streams.quarantine_reason())
+    good, bad = landed.where("reason IS NULL"), landed.where("reason IS NOT NULL")
+    assert _rows(spark.read.parquet(f"{scratch}/fact").select(*fact)) == _rows(good.select("row_id", *model.fact_columns(model.NATIONAL)))
+    assert _rows(spark.read.parquet(f"{scratch}/quarantine").select(*bad.columns)) == _rows(bad)
+
+
+def test_quarantine_keeps_one_record_of_each_id(spark, scratch):
+    """Made-up records: two with the same id, two without an id, one without any value."""
+    days = [(1, 51, 2021, 3, 5), (1, 51, 2021, 3, 5), (None, 51, 2021, 3, 6), (None, 51, 2021, 3, 6), (2, None, None, None, None), (3, 51, 2021, 2, 30)]
+    rows = spark.createDataFrame(days, "row_id long, statefips int, year int, month int, day int")
+    blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in streams.LANDED_SCHEMA if f.name not in rows.columns]
+    rows.select("*", *blank).select(*streams.LANDED_COLUMNS).write.parquet(f"{scratch}/in/state_daily.parquet")
+    got = _rows(streams.stream_quarantine(spark, f"{scratch}/in", f"{scratch}/out"))
+    assert got == sorted([(1, None), (None, None), (2, "no_state"), (3, "bad_date")], key=repr)
+
+
 def test_latest_value_matches_batch_merge(spark, odd, scratch):
     got = streams.stream_latest_value(spark, odd, odd, scratch)
     again = streams.stream_latest_value(spark, odd, odd, scratch)
