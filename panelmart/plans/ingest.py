incremental_file_load: a later load shuffles only records of new files

Symptom: Each load after the first shuffled the whole landed table by file, however few files were new.
Evidence: With 4,925 files loaded before, loading the others shuffled 204 MB, of which 184 MB was the landed table on its way to the join.
Fix: The list of new files is written and read back, so Spark knows its size and broadcasts it when it is below the broadcast limit; longer lists are joined as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 506 -> 426 s, shuffle 4.28 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.24 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 540 -> 235 MB; at 6 GB of input CPU 2093 -> 1678 s, shuffle 25.69 -> 11.70 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 8.23 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 562 -> 235 MB; with hot keys, at 1 GB of input CPU 573 -> 452 s, shuffle 4.25 -> 1.99 GB, spill 2.08 -> 0.00 GB, read 1.41 -> 1.30 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 909 -> 235 MB.

@@ -99,7 +99,10 @@ def incremental_file_load(
         if files_per_batch is None and ledger.commits().isEmpty():
             rows = fact.where(F.col("file_id").isNotNull())  # a first load takes every file, so there is none to pick out
         else:
-            rows = fact.join(batch, "file_id", "left_semi")
+            # Read back, the list has a size that Spark knows: a short one is broadcast, and only records of its files are shuffled.
+            listed = new_run_dir(spark, "new-files")
+            batch.write.parquet(listed)
+            rows = fact.join(spark.read.parquet(listed), "file_id", "left_semi")
         ledger.append(_one_per_record(rows), batch, ledger.next_seq())
         batches += 1
         if files_per_batch is None:

@@ -166,3 +166,20 @@ def test_a_later_load_takes_only_new_files_and_drops_their_copies(spark, scratch
     loaded = ingest.incremental_file_load(spark, scratch, f"{scratch}/national")
     assert first == landed.where("file_id < 5").select("row_id").distinct().count()
     assert sorted((r.row_id, r.file_id, r.stateFips) for r in loaded.collect()) == [(i, i % 7, 51 if i % 9 else None) for i in range(500)]
+
+
+def test_a_later_load_shuffles_only_records_of_new_files(spark, scratch, monkeypatch):
+    landed = _landed(spark, 5000)
+    landed.where("file_id < 5").write.parquet(f"{scratch}/state_daily.parquet")
+    _files(spark).write.parquet(f"{scratch}/panel_files.parquet")
+    ingest.incremental_file_load(spark, scratch, f"{scratch}/national")
+    landed.where("file_id >= 5").write.mode("append").parquet(f"{scratch}/state_daily.parquet")
+    plans, append = [], FileLedger.append
+    monkeypatch.setattr(FileLedger, "append", lambda ledger, rows, *rest: plans.append(_plan(rows)) or append(ledger, rows, *rest))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 6000)  # more than two file ids, less than the landed table
+    try:
+        loaded = ingest.incremental_file_load(spark, scratch, f"{scratch}/national")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert loaded.count() == 5000
+    assert "Exchange hashpartitioning(file_id" not in plans[0]
